@@ -10,3 +10,11 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside tasks (Arrow batch steps, object writers) are shipped by value, so
+# executors need pyspark, numpy and pandas but not this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
