@@ -198,7 +198,7 @@ DECODED_LABELS_SQL = f"""
 WITH m AS (
   SELECT run_id, key AS name, CAST(value AS INTEGER) AS code FROM (
     SELECT split_part(path, '/', 2) AS run_id, unnest(map_entries(TRY_CAST(body AS JSON)::MAP(VARCHAR, INTEGER)), recursive := true)
-    FROM run_files WHERE path LIKE 'models/%/class_mapping.json' AND json_valid(body) AND json_type(body) = 'OBJECT')),
+    FROM run_files WHERE path LIKE 'models/%/class_mapping.json' AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)),
 n AS (SELECT run_id, code, min(name) AS name FROM m GROUP BY ALL)
 SELECT s.pred_id, s.run_id, t.name AS true_name, p.name AS predicted_name
 FROM ({SCORED_ROWS_SQL}) s LEFT JOIN n t ON t.run_id = s.run_id AND t.code = s.label
