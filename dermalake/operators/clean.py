@@ -100,13 +100,13 @@ def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
 def apply_dictionary(df: DataFrame, dictionaries: DataFrame, column: str, out: str, strict: bool = True) -> DataFrame:
     """Add ``out``, the code of ``column`` as a double; an unseen non-null value raises an error.
 
-    The dictionary is broadcast after its size is checked; the lookup is a left join so that an unseen
-    value is reported rather than silently dropped.
+    ``dictionaries`` should already be size-checked and broadcast (see :func:`encode`); the lookup is
+    a left join so that an unseen value is reported rather than silently dropped.
     """
     d = dictionaries.where(F.col("column") == column).select(
         F.col("value").alias("_dv"), F.col("code").cast("double").alias(out)
     )
-    joined = df.join(broadcast_checked(d), F.col(column).cast("string") == F.col("_dv"), "left").drop("_dv")
+    joined = df.join(d, F.col(column).cast("string") == F.col("_dv"), "left").drop("_dv")
     if strict:
         unseen = F.col(column).isNotNull() & F.col(out).isNull()
         joined = joined.withColumn(
@@ -119,8 +119,11 @@ def apply_dictionary(df: DataFrame, dictionaries: DataFrame, column: str, out: s
 
 
 def encode(df: DataFrame, dictionaries: DataFrame, encodings=ENCODINGS, strict: bool = True) -> DataFrame:
+    """Add every code column. The dictionaries (one row per distinct category value) are counted once
+    and broadcast when within the limit, so the rows are encoded without a shuffle."""
+    small = broadcast_checked(dictionaries)
     for column, out in encodings:
-        df = apply_dictionary(df, dictionaries, column, out, strict=strict)
+        df = apply_dictionary(df, small, column, out, strict=strict)
     return df
 
 
