@@ -32,14 +32,18 @@ def filter_image_files(objects: DataFrame, extensions=paths.IMAGE_EXTENSIONS) ->
     return objects.where(keep).select("path", "size_bytes")
 
 
-def candidate_files(objects: DataFrame, prefix: str = RAW_IMAGE_PREFIX) -> DataFrame:
-    """Image files under ``prefix`` with their id (base name up to the first dot) and base name."""
-    keep = (
+def is_candidate(prefix: str = RAW_IMAGE_PREFIX):
+    """Image file under ``prefix``: not a folder marker, image extension in any case."""
+    return (
         F.col("path").startswith(prefix)
         & ~F.col("path").endswith("/")
         & paths.has_extension(paths.base_name("path"))
     )
-    return objects.where(keep).select(
+
+
+def candidate_files(objects: DataFrame, prefix: str = RAW_IMAGE_PREFIX) -> DataFrame:
+    """Image files under ``prefix`` with their id (base name up to the first dot) and base name."""
+    return objects.where(is_candidate(prefix)).select(
         "path",
         paths.file_id("path").alias("image_id"),
         paths.base_name("path").alias("base_name"),
