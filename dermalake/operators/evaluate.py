@@ -133,11 +133,20 @@ def weighted_metrics(per_class: DataFrame) -> DataFrame:
     )
 
 
-def classification_report(per_class: DataFrame) -> DataFrame:
-    """Per run: one row per class, then 'accuracy', 'macro avg' and 'weighted avg'."""
+def _class_name(code: Column, class_names: list[str] | None) -> Column:
+    if not class_names:
+        return code.cast("string")
+    return F.element_at(F.array(*[F.lit(n) for n in class_names]), code + 1)
+
+
+def classification_report(per_class: DataFrame, class_names: list[str] | None = None) -> DataFrame:
+    """Per run: one row per class, then 'accuracy', 'macro avg' and 'weighted avg'.
+
+    Class rows are named by their code, or by ``class_names`` (in code order) when given.
+    """
     classes = per_class.select(
         "run_id",
-        F.col("class_code").cast("string").alias("row_name"),
+        _class_name(F.col("class_code"), class_names).alias("row_name"),
         "precision",
         "recall",
         F.col("f1").alias("f1_score"),
@@ -214,7 +223,7 @@ def _json_name(name: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(name)), r"^\[(.*)\]$", 1)
 
 
-def metrics_document(cells: DataFrame, per_class: DataFrame) -> DataFrame:
+def metrics_document(cells: DataFrame, per_class: DataFrame, class_names: list[str] | None = None) -> DataFrame:
     """One nested record per run: headline figures, matrix, per-class arrays and the report as JSON."""
     matrix = confusion_matrix(cells)
     rows = _indexed_array(matrix, ["run_id", "true_class"], "predicted_class", "n", "_row")
@@ -223,13 +232,13 @@ def metrics_document(cells: DataFrame, per_class: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("class_code", "precision", "recall", "f1", "support"))).alias("_pc")
     ).select(
         "run_id",
-        F.transform("_pc", lambda x: x["class_code"].cast("string")).alias("class_labels"),
+        F.transform("_pc", lambda x: _class_name(x["class_code"], class_names)).alias("class_labels"),
         F.transform("_pc", lambda x: x["precision"]).alias("per_class_precision"),
         F.transform("_pc", lambda x: x["recall"]).alias("per_class_recall"),
         F.transform("_pc", lambda x: x["f1"]).alias("per_class_f1"),
         F.transform("_pc", lambda x: x["support"].cast("long")).alias("per_class_support"),
     )
-    report = classification_report(per_class)
+    report = classification_report(per_class, class_names)
     entry = F.when(F.col("row_name") == "accuracy", F.col("f1_score").cast("string")).otherwise(
         F.to_json(F.struct("precision", "recall", F.col("f1_score").alias("f1-score"), "support"))
     )
@@ -288,3 +297,20 @@ def quality_checks(predictions: DataFrame, classes: DataFrame | None = None) ->
         "pred_id", "run_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
         F.col("n_rows").cast("long"),
     )
+
+
+def metrics_file_json(doc: DataFrame) -> DataFrame:
+    """(run_id, json): the metrics file layout, with per-class arrays nested under ``per_class_metrics``
+    and the classification report as a JSON object."""
+    head = F.to_json(
+        F.struct(
+            "accuracy", "precision", "recall", "f1_score", "confusion_matrix", "class_labels",
+            F.struct(
+                F.col("per_class_precision").alias("precision"), F.col("per_class_recall").alias("recall"),
+                F.col("per_class_f1").alias("f1_score"), F.col("per_class_support").alias("support"),
+            ).alias("per_class_metrics"),
+        )
+    )
+    body = F.concat(F.expr("substring(_h, 1, length(_h) - 1)"), F.lit(',"classification_report":'),
+                    F.col("classification_report"), F.lit("}"))
+    return doc.withColumn("_h", head).select("run_id", body.alias("json"))
