@@ -159,7 +159,12 @@ def fit_cleaning(valid: DataFrame, exact_median: bool = True) -> tuple[DataFrame
 
 def clean_metadata(raw: DataFrame, exact_median: bool = True) -> tuple[DataFrame, CleaningModel]:
     """The whole cleaning recipe. Returns the cleaned table (one row per image_id) and its model."""
-    valid = validated(raw).persist()
+    return clean_deduplicated(dedup_metadata(raw), exact_median)
+
+
+def clean_deduplicated(dedup: DataFrame, exact_median: bool = True) -> tuple[DataFrame, CleaningModel]:
+    """Steps 2-5 of the recipe on lines already reduced to one per image_id."""
+    valid = require_values(dedup).persist()
     filled, model = fit_cleaning(valid, exact_median=exact_median)
     return encode(filled, model.dictionaries), model
 

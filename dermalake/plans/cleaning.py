@@ -216,6 +216,32 @@ def preview_metadata(spark: SparkSession, root: str) -> DataFrame:
     return P.preview(raw_metadata(spark, root))
 
 
+CLEANED_SCHEMA = (
+    "lesion_id string, image_id string, dx string, dx_type string, age double, sex string, localization string, "
+    "source_file string, line_no int, loaded_at timestamp, dx_label double, sex_encoded double, "
+    "localization_encoded double, dx_type_encoded double"
+)
+
+
+def write_cleaned_csv_folder(cleaned: DataFrame, target: str, inputs: list[str], other_outputs: list[str]) -> DataFrame:
+    """Write the cleaned table as headered CSV parts into ``target`` (replacing it) and read it back."""
+    check_output_folders(inputs, {"target": target, **{f"other{i}": o for i, o in enumerate(other_outputs)}})
+    csv_io.write_csv(cleaned, target)
+    return csv_io.read_csv(cleaned.sparkSession, target, CLEANED_SCHEMA)
+
+
+def write_cleaned_csv(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "write_cleaned_csv")
+    out = run_cleaning_job(raw_metadata(spark, root), f"{work}/job")
+    return write_cleaned_csv_folder(out.cleaned, f"{work}/cleaned_csv_parts", [root], list(out.folders.values()))
+
+
+def write_single_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning job's single-file outputs: the label mapping read back from its one CSV file."""
+    out = run_cleaning_job(raw_metadata(spark, root), scratch_path(spark, "write_single_csv"))
+    return csv_io.read_csv(spark, out.folders["label_mapping"], "dx_name string, dx_label bigint")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 

@@ -286,3 +286,55 @@ SELECT folder, CAST(sum(n) AS BIGINT) AS files, count(*) AS destinations,
        CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS colliding_files, true AS ok
 FROM k GROUP BY folder
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Upload of local folders into the raw zone
+
+
+def upload_folders(listing: DataFrame, store_root: str, report_root: str) -> DataFrame:
+    """Copy every listed file into the raw zone and report per folder.
+
+    ``listing`` has ``folder, rel_path, size_bytes``, ``source_path`` (the file's location on a mount
+    every executor sees) and optionally ``folder_path`` (the upload folder's location there). Folders
+    that do not exist are rejected before anything is copied. One source
+    per destination key is copied (the smallest folder and path); the manifest of stored objects keeps
+    each object's original file name. Failures are counted without stopping, and the run fails at the
+    end if any file failed.
+    """
+    import os
+
+    from dermalake.session import local_path
+
+    spark = listing.sparkSession
+    roots = listing.select("folder", "folder_path").distinct().collect() if "folder_path" in listing.columns else []
+    missing = [r["folder"] for r in roots if not os.path.isdir(local_path(r["folder_path"]))]
+    if missing:
+        raise FileNotFoundError(f"upload folders do not exist: {sorted(missing)[:10]}")
+    manifest = U.upload_manifest(listing).persist()
+    winners = manifest.groupBy("dest_key").agg(F.min(F.struct("folder", "rel_path", "source_path")).alias("_w"))
+    copies_in = winners.select("dest_key", F.col("_w.source_path").alias("source_path"))
+    results, staging = OBJ.store_objects(copies_in, store_root, key_col="dest_key", content_col=None, source_col="source_path")
+    try:
+        results.write.mode("overwrite").parquet(f"{report_root}/copies")
+    finally:
+        OBJ.finish_store(staging)
+    copies = spark.read.parquet(f"{report_root}/copies")
+    stored = manifest.join(copies.select(F.col("key").alias("dest_key"), "written"), "dest_key", "left").select(
+        "folder", "rel_path", "dest_key", F.coalesce(F.col("written"), F.lit(False)).alias("written"),
+        paths_base_name().alias("original_name"),
+    )
+    stored.write.mode("overwrite").parquet(f"{report_root}/manifest")
+    report = U.upload_report(manifest, spark.read.parquet(f"{report_root}/manifest"))
+    report.write.mode("overwrite").parquet(f"{report_root}/report")
+    report = spark.read.parquet(f"{report_root}/report")
+    failed = report.where(~F.col("ok")).count()
+    if failed:
+        raise RuntimeError(f"{failed} upload folder(s) had files that could not be stored; see {report_root}")
+    return report
+
+
+def paths_base_name():
+    from dermalake.functions.paths import base_name
+
+    return base_name("rel_path")
