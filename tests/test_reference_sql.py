@@ -1,0 +1,81 @@
+"""Each query against its reference SQL, run by DuckDB over the same Parquet tables."""
+
+import pytest
+
+from dermalake.plans import cleaning, evaluation, filing, incremental, runs
+from tests.helpers import assert_same_rows
+
+CASES = [
+    (cleaning.clean_metadata_job, cleaning.CLEANED_METADATA_SQL),
+    (cleaning.dedup_metadata, cleaning.DEDUPLICATED_LINES_SQL),
+    (cleaning.require_values, cleaning.REQUIRED_VALUES_SQL),
+    (cleaning.impute_median_age, cleaning.MEDIAN_FILLED_AGE_SQL),
+    (cleaning.fill_unknown_categories, cleaning.UNKNOWN_FILLED_CATEGORIES_SQL),
+    (cleaning.label_mapping, cleaning.LABEL_MAPPING_SQL),
+    (cleaning.encode_dx, cleaning.ENCODED_DX_SQL),
+    (cleaning.encode_categoricals, cleaning.ENCODED_CATEGORICALS_SQL),
+    (cleaning.cleaning_counts, cleaning.CLEANING_COUNTS_SQL),
+    (cleaning.duplicate_conflicts, cleaning.DUPLICATE_CONFLICTS_SQL),
+    (cleaning.quarantine_invalid_metadata, cleaning.QUARANTINED_LINES_SQL),
+    (cleaning.class_profile, cleaning.CLASS_PROFILE_SQL),
+    (cleaning.value_counts, cleaning.VALUE_COUNTS_SQL),
+    (cleaning.age_summary, cleaning.AGE_SUMMARY_SQL),
+    (cleaning.preview_metadata, cleaning.PREVIEW_SQL),
+    (cleaning.write_cleaned_csv, cleaning.CLEANED_METADATA_SQL),
+    (cleaning.write_single_csv, cleaning.LABEL_MAPPING_SQL),
+    (filing.organize_images_job, filing.ORGANIZED_FILES_SQL),
+    (filing.list_raw_objects, filing.RAW_OBJECTS_SQL),
+    (filing.filter_image_files, filing.IMAGE_FILES_SQL),
+    (filing.file_id, filing.FILE_IDS_SQL),
+    (filing.label_files, filing.LABELLED_FILES_SQL),
+    (filing.orphan_files, filing.ORPHAN_FILES_SQL),
+    (filing.file_outcome_counts, filing.FILE_OUTCOME_COUNTS_SQL),
+    (filing.destination_collisions, filing.DESTINATION_COLLISIONS_SQL),
+    (filing.class_index, filing.CLASS_INDEX_SQL),
+    (filing.stratified_split, filing.SPLIT_SQL),
+    (filing.split_counts, filing.SPLIT_COUNTS_SQL),
+    (filing.class_file_counts, filing.CLASS_FILE_COUNTS_SQL),
+    (filing.scan_class_folders, filing.CLASS_FOLDER_SCAN_SQL),
+    (filing.upload_destinations, filing.UPLOAD_DESTINATIONS_SQL),
+    (evaluation.top_class, evaluation.TOP_CLASS_SQL),
+    (evaluation.one_hot_labels, evaluation.ONE_HOT_SQL),
+    (evaluation.decode_labels, evaluation.DECODED_LABELS_SQL),
+    (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
+    (evaluation.accuracy, evaluation.ACCURACY_SQL),
+    (evaluation.per_class_metrics, evaluation.PER_CLASS_METRICS_SQL),
+    (evaluation.weighted_metrics, evaluation.WEIGHTED_METRICS_SQL),
+    (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
+    (evaluation.log_loss, evaluation.LOG_LOSS_SQL),
+    (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    (evaluation.prediction_quality_checks, evaluation.QUALITY_CHECKS_SQL),
+    (evaluation.run_leaderboard, evaluation.RUN_LEADERBOARD_SQL),
+    (runs.read_run_artifacts, runs.RUN_ARTIFACTS_SQL),
+    (runs.load_current_run, runs.CURRENT_RUN_SQL),
+    (runs.health_check, runs.HEALTH_CHECK_SQL),
+    (runs.run_inventory, runs.RUN_INVENTORY_SQL),
+    (runs.model_info, runs.MODEL_INFO_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_reference_sql(spark, sf001, duck001, query, sql):
+    assert_same_rows(query(spark, sf001), duck001, sql)
+
+
+ODD_CASES = [c for c in CASES if c[0] in (
+    cleaning.clean_metadata_job, cleaning.duplicate_conflicts, cleaning.quarantine_invalid_metadata,
+    cleaning.cleaning_counts, filing.organize_images_job, filing.stratified_split, filing.class_file_counts,
+    evaluation.confusion_matrix, evaluation.roc_auc, evaluation.prediction_quality_checks, evaluation.decode_labels,
+    runs.run_inventory, runs.model_info,
+)]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
+    assert_same_rows(query(spark, odd), duck_odd, sql)
+
+
+def test_incremental_cleaning_equals_the_batch_job(spark, sf0001):
+    from tests.helpers import duck
+
+    assert_same_rows(incremental.incremental_clean_metadata(spark, sf0001), duck(sf0001), cleaning.CLEANED_METADATA_SQL)
