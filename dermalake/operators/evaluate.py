@@ -314,3 +314,36 @@ def metrics_file_json(doc: DataFrame) -> DataFrame:
     body = F.concat(F.expr("substring(_h, 1, length(_h) - 1)"), F.lit(',"classification_report":'),
                     F.col("classification_report"), F.lit("}"))
     return doc.withColumn("_h", head).select("run_id", body.alias("json"))
+
+
+def top_confusions(cells: DataFrame, top: int = 3) -> DataFrame:
+    """Per run, the ``top`` most frequent off-diagonal (true, predicted) pairs and their share of the
+    true class (ties by true then predicted class). Works on the small confusion-cell table."""
+    from pyspark.sql import Window
+
+    support = cells.groupBy("run_id", "label").agg(F.sum("n").alias("_support"))
+    off = cells.where(F.col("label") != F.col("predicted")).join(support, ["run_id", "label"])
+    rank = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("n"), "label", "predicted"))
+    return off.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top).select(
+        "run_id", "rank", F.col("label").cast("int").alias("true_class"), F.col("predicted").cast("int").alias("predicted_class"),
+        F.col("n").cast("long").alias("n"), (F.col("n") / F.col("_support")).alias("share_of_true"),
+    )
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration_bins(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per run and confidence bin: rows, mean top-class probability and accuracy, with the run's
+    expected calibration error (row-weighted mean gap between accuracy and confidence)."""
+    from pyspark.sql import Window
+
+    b = F.least(F.floor(F.col("top_probability") * bins), F.lit(bins - 1)).cast("int")
+    per_bin = scored.groupBy("run_id", b.alias("bin")).agg(
+        F.count("*").alias("n"),
+        F.avg("top_probability").alias("confidence"),
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+    run = Window.partitionBy("run_id")
+    gap = F.abs(F.col("accuracy") - F.col("confidence")) * F.col("n")
+    return per_bin.withColumn("ece", F.sum(gap).over(run) / F.sum("n").over(run))

@@ -107,6 +107,14 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return acc.select("run_id", "accuracy", "n_scored", rank.cast("int").alias("rank"))
 
 
+def top_confusions(spark: SparkSession, root: str) -> DataFrame:
+    return E.top_confusions(cells(spark, root))
+
+
+def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    return E.calibration_bins(scored(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -220,3 +228,22 @@ RUN_LEADERBOARD_SQL = f"""
 SELECT run_id, accuracy, n_scored, CAST(row_number() OVER (ORDER BY accuracy DESC, run_id) AS INTEGER) AS rank
 FROM ({ACCURACY_SQL})
 """
+
+TOP_CONFUSIONS_SQL = f"""
+WITH c AS ({_CELLS_SQL}),
+s AS (SELECT run_id, label, sum(n) AS support FROM c GROUP BY ALL),
+r AS (SELECT c.run_id, c.label, c.predicted, c.n, c.n / s.support AS share_of_true,
+             row_number() OVER (PARTITION BY c.run_id ORDER BY c.n DESC, c.label, c.predicted) AS rank
+      FROM c JOIN s USING (run_id, label) WHERE c.label <> c.predicted)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, CAST(label AS INTEGER) AS true_class,
+       CAST(predicted AS INTEGER) AS predicted_class, n, share_of_true
+FROM r WHERE rank <= 3
+"""
+
+CALIBRATION_BINS_SQL = f"""
+WITH b AS (
+  SELECT run_id, CAST(least(floor(top_probability * 10), 9) AS INTEGER) AS bin, count(*) AS n,
+         avg(top_probability) AS confidence, avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM ({SCORED_ROWS_SQL}) GROUP BY ALL)
+SELECT *, sum(abs(accuracy - confidence) * n) OVER (PARTITION BY run_id) / sum(n) OVER (PARTITION BY run_id) AS ece FROM b
+"""

@@ -49,6 +49,8 @@ CASES = [
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     (evaluation.prediction_quality_checks, evaluation.QUALITY_CHECKS_SQL),
     (evaluation.run_leaderboard, evaluation.RUN_LEADERBOARD_SQL),
+    (evaluation.top_confusions, evaluation.TOP_CONFUSIONS_SQL),
+    (evaluation.calibration_bins, evaluation.CALIBRATION_BINS_SQL),
     (runs.read_run_artifacts, runs.RUN_ARTIFACTS_SQL),
     (runs.load_current_run, runs.CURRENT_RUN_SQL),
     (runs.health_check, runs.HEALTH_CHECK_SQL),
