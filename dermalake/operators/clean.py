@@ -175,6 +175,18 @@ def apply_cleaning(raw: DataFrame, model: CleaningModel) -> DataFrame:
     return encode(filled, model.dictionaries, strict=True)
 
 
+def class_labels(raw: DataFrame) -> DataFrame:
+    """``(image_id, dx, dx_label)`` of the cleaned table, without the other cleaning steps.
+
+    Codes depend only on the de-duplicated, validated diagnoses, so the lines are pruned to the five
+    columns that decide them before the shuffle, and no fill value is computed.
+    """
+    narrow = raw.select(KEY, "dx", *DEDUP_ORDER)
+    kept = require_values(dedup_by_key(narrow, [KEY], DEDUP_ORDER)).select(KEY, "dx")
+    dictionary = broadcast_checked(fit_dictionaries(kept, ["dx"]))
+    return apply_dictionary(kept, dictionary, "dx", "dx_label")
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Every raw line that cleaning drops, with its reason.
 

@@ -347,3 +347,73 @@ def calibration_bins(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFra
     run = Window.partitionBy("run_id")
     gap = F.abs(F.col("accuracy") - F.col("confidence")) * F.col("n")
     return per_bin.withColumn("ece", F.sum(gap).over(run) / F.sum("n").over(run))
+
+
+# ---------------------------------------------------------------------------------------------
+# One-pass evaluation summary
+
+SUMMARY_SCHEMA = (
+    "run_id string, len int, label int, kind string, key int, n bigint, pos bigint, neg bigint, loss double"
+)
+
+
+def evaluation_summary(predictions: DataFrame, buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Everything the run-level metrics need, from one scan and one de-duplicating shuffle.
+
+    Per row (once per ``pred_id``) the narrow derived values are computed before the shuffle: the
+    vector length, the predicted class, the clipped loss term and the score bucket of every class.
+    Each row then contributes a 'cell' record (key = predicted class), a 'loss' record and one 'auc'
+    record per class (key = bucket), all keyed by vector length; one aggregate with a map-side partial
+    step reduces them to a few rows per run. Which rows are scorable depends on the longest vector of
+    each run, so that rule is applied afterwards, on the summary (see :func:`valid_summary`).
+    """
+    p = F.col("probability")
+    q = clip(element_at0(p, F.col("label")), LOSS_EPSILON, 1.0 - LOSS_EPSILON)
+    narrow = predictions.where(p.isNotNull()).select(
+        "pred_id", "run_id", "label",
+        F.size(p).cast("int").alias("len"),
+        argmax(p).alias("predicted"),
+        (-F.ln(q)).alias("loss_term"),
+        F.transform(p, lambda s: F.least(F.greatest(F.ceil(s * F.lit(float(buckets))), F.lit(0)), F.lit(buckets)).cast("int")).alias("buckets"),
+    ).distinct()  # re-deliveries are exact copies, so whole-row distinct = once per pred_id (hash aggregate)
+    rec = "struct<kind:string,key:int,pos:bigint,neg:bigint,loss:double>"
+    cell = F.struct(F.lit("cell").alias("kind"), F.col("predicted").alias("key"), F.lit(0).cast("long").alias("pos"),
+                    F.lit(0).cast("long").alias("neg"), F.lit(0.0).alias("loss"))
+    loss = F.struct(F.lit("loss").alias("kind"), F.lit(0).alias("key"), F.lit(0).cast("long").alias("pos"),
+                    F.lit(0).cast("long").alias("neg"), F.col("loss_term").alias("loss"))
+    auc = F.transform(
+        "buckets",
+        lambda b, c: F.struct(F.lit("auc").alias("kind"), b.alias("key"),
+                              (c == F.col("label")).cast("long").alias("pos"), (c != F.col("label")).cast("long").alias("neg"),
+                              F.lit(0.0).alias("loss")),
+    )
+    records = F.concat(F.array(cell.cast(rec), loss.cast(rec)), auc.cast(f"array<{rec}>"))
+    exploded = narrow.select("run_id", "len", "label", F.explode(records).alias("r")).select("run_id", "len", "label", "r.*")
+    return exploded.groupBy("run_id", "len", "label", "kind", "key").agg(
+        F.count("*").alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("loss").alias("loss")
+    )
+
+
+def valid_summary(summary: DataFrame) -> DataFrame:
+    """Summary records of scorable rows only: vector length = the run's K and label in 0..K-1."""
+    k = summary.where(F.col("kind") == "cell").groupBy("run_id").agg(F.max("len").alias("k"))
+    s = summary.join(k, "run_id")
+    return s.where((F.col("len") == F.col("k")) & (F.col("label") >= 0) & (F.col("label") < F.col("k")))
+
+
+def cells_from_summary(valid: DataFrame) -> DataFrame:
+    return valid.where(F.col("kind") == "cell").groupBy("run_id", "label", F.col("key").alias("predicted")).agg(
+        F.sum("n").alias("n"), F.max("k").alias("k")
+    )
+
+
+def log_loss_from_summary(valid: DataFrame) -> DataFrame:
+    return valid.where(F.col("kind") == "loss").groupBy("run_id").agg(
+        F.sum("n").alias("n_scored"), (F.sum("loss") / F.sum("n")).alias("log_loss")
+    )
+
+
+def histogram_from_summary(valid: DataFrame) -> DataFrame:
+    return valid.where(F.col("kind") == "auc").groupBy("run_id", F.col("key").alias("bucket")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )

@@ -6,6 +6,7 @@ as a ``*_SQL`` constant; the tests compare the Spark result with it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from dermalake.session import scratch_path
 from dermalake.sources import csv as csv_io
 from dermalake.sources.tables import read_table
 
+LOG = logging.getLogger("dermalake.cleaning")
+
 # Cutoff between the lines a saved encoding is fitted on and the lines it is applied to.
 SAVED_ENCODING_CUTOFF = "2026-01-01T00:00:00Z"
 
@@ -68,6 +71,7 @@ def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | Non
     csv_io.write_single_csv(written, folders["cleaned_csv"])
     C.quarantine(raw).write.mode("overwrite").parquet(folders["quarantine"])
     cleaned_rows = written.count()  # Parquet footer metadata; no data scan
+    LOG.info("cleaning: %d lines read, %d cleaned rows written to %s", raw_obs.get["n"], cleaned_rows, folders["cleaned"])
     return CleaningOutputs(written, mapping, int(raw_obs.get["n"]), int(cleaned_rows), folders)
 
 

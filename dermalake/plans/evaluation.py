@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dermalake.operators import evaluate as E
 from dermalake.operators import runs as R
+from dermalake.plans.runs import RUN_ARTIFACTS_SQL
 from dermalake.session import scratch_path
 from dermalake.sources.tables import read_table
 
@@ -22,8 +23,13 @@ def scored(spark: SparkSession, root: str, keep_probability: bool = False) -> Da
     return E.scored_rows(predictions(spark, root), keep_probability=keep_probability)
 
 
+def summary(spark: SparkSession, root: str) -> DataFrame:
+    """The one-pass evaluation summary restricted to scorable rows (small; persisted)."""
+    return E.valid_summary(E.evaluation_summary(predictions(spark, root))).persist()
+
+
 def cells(spark: SparkSession, root: str) -> DataFrame:
-    return E.confusion_cells(scored(spark, root))
+    return E.cells_from_summary(summary(spark, root))
 
 
 def top_class(spark: SparkSession, root: str) -> DataFrame:
@@ -60,11 +66,11 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
-    return E.log_loss(scored(spark, root))
+    return E.log_loss_from_summary(summary(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return E.roc_auc(E.score_histogram(scored(spark, root, keep_probability=True)))
+    return E.roc_auc(E.histogram_from_summary(summary(spark, root)))
 
 
 def metrics_document(spark: SparkSession, root: str) -> DataFrame:
@@ -86,15 +92,15 @@ def prediction_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_all_runs(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed headline metrics of every run beside the accuracy stored in its metrics file.
 
-    Rows are de-duplicated once and persisted; the confusion cells, the loss sums and the score
-    histogram are three partial aggregates over that one copy.
+    All figures come from the one-pass summary: predictions are scanned and de-duplicated once, and a
+    run holding a large share of the rows is reduced by the partial aggregate before any shuffle.
     """
-    s = scored(spark, root, keep_probability=True).persist()
-    c = E.confusion_cells(s).persist()
+    v = summary(spark, root)
+    c = E.cells_from_summary(v)
     acc = E.accuracy(c).select("run_id", "n_scored", "accuracy")
     wf1 = E.weighted_metrics(E.per_class_metrics(c)).select("run_id", F.col("f1").alias("weighted_f1"))
-    loss = E.log_loss(s).select("run_id", "log_loss")
-    auc = E.roc_auc(E.score_histogram(s)).select("run_id", "auc")
+    loss = E.log_loss_from_summary(v).select("run_id", "log_loss")
+    auc = E.roc_auc(E.histogram_from_summary(v)).select("run_id", "auc")
     stored = R.read_run_artifacts(read_table(spark, root, "run_files")).select(
         "run_id", F.col("accuracy").alias("stored_accuracy")
     )
@@ -247,3 +253,9 @@ WITH b AS (
   FROM ({SCORED_ROWS_SQL}) GROUP BY ALL)
 SELECT *, sum(abs(accuracy - confidence) * n) OVER (PARTITION BY run_id) / sum(n) OVER (PARTITION BY run_id) AS ece FROM b
 """
+
+EVALUATE_ALL_RUNS_SQL = f"""
+SELECT a.run_id, a.n_scored, a.accuracy, w.f1 AS weighted_f1, l.log_loss, r.auc, s.accuracy AS stored_accuracy
+FROM ({ACCURACY_SQL}) a JOIN ({WEIGHTED_METRICS_SQL}) w USING (run_id) JOIN ({LOG_LOSS_SQL}) l USING (run_id)
+JOIN ({ROC_AUC_SQL}) r USING (run_id) LEFT JOIN ({RUN_ARTIFACTS_SQL}) s USING (run_id)
+"""

@@ -5,6 +5,7 @@ Reference SQL (DuckDB) for the queries with fixed answers sits beside them as ``
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,27 @@ from dermalake.functions.ranking import broadcast_checked
 from dermalake.operators import clean as C
 from dermalake.operators import files as FL
 from dermalake.operators import upload as U
-from dermalake.plans.cleaning import CLEANED_METADATA_SQL, cleaned_metadata
+from dermalake.plans.cleaning import CLEANED_METADATA_SQL
 from dermalake.session import scratch_path
 from dermalake.sources import objects as OBJ
 from dermalake.sources.tables import read_table
 
 EXTERNAL_DATASET_ROOT = "external/derm_set_b/"
+LOG = logging.getLogger("dermalake.filing")
 
 
 def store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "store_objects")
 
 
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned table's ``(image_id, dx, dx_label)``: all that filing needs from it."""
+    return C.class_labels(read_table(spark, root, "lesion_meta"))
+
+
 def filing_status(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Every raw image candidate with its class code, destination and status."""
-    cleaned = cleaned if cleaned is not None else cleaned_metadata(spark, root)
+    cleaned = cleaned if cleaned is not None else labels(spark, root)
     return FL.file_status(FL.candidate_files(store(spark, root)), cleaned)
 
 
@@ -53,7 +60,7 @@ def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, rep
     status.write.mode("overwrite").parquet(f"{report_root}/status")
     status = objects.sparkSession.read.parquet(f"{report_root}/status")
     winners = FL.destination_winners(FL.labelled_files(status)).select("path", "destination", "n_sources")
-    payload = objects.select("path", "content").join(broadcast_checked(winners), "path")
+    payload = objects.where(FL.is_candidate()).select("path", "content").join(broadcast_checked(winners), "path")
     results, staging = OBJ.store_objects(payload, store_root, key_col="destination", content_col="content")
     try:
         results.write.mode("overwrite").parquet(f"{report_root}/copies")
@@ -63,12 +70,14 @@ def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, rep
     counts = status.groupBy("status").count().collect()
     by_status = {r["status"]: r["count"] for r in counts}
     failed = copies.where(~F.col("written")).count()
+    LOG.info("filing: %d processed (labelled), %d skipped (orphan), %d destinations failed",
+             by_status.get("labelled", 0), by_status.get("orphan", 0), failed)
     return OrganizeResult(status, copies, by_status.get("labelled", 0), by_status.get("orphan", 0), failed)
 
 
 def organize_images_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "organize_images_job")
-    result = organize_images(store(spark, root), cleaned_metadata(spark, root), f"{work}/store", f"{work}/reports")
+    result = organize_images(store(spark, root), labels(spark, root), f"{work}/store", f"{work}/reports")
     return result.status.select("path", "image_id", "dx_label", "destination", "status")
 
 
@@ -95,7 +104,7 @@ def store_labelled_table(labelled_with_content: DataFrame, path: str) -> DataFra
 
 def write_labelled_files(spark: SparkSession, root: str) -> DataFrame:
     objects = store(spark, root)
-    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(objects), cleaned_metadata(spark, root)))
+    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(objects), labels(spark, root)))
     with_content = labelled.select("path", "destination", "dx_label").join(objects.select("path", "content"), "path")
     return store_labelled_table(with_content, scratch_path(spark, "labelled_images"))
 
@@ -119,7 +128,7 @@ def label_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_files(spark: SparkSession, root: str) -> DataFrame:
-    return FL.orphan_files(FL.candidate_files(store(spark, root)), cleaned_metadata(spark, root))
+    return FL.orphan_files(FL.candidate_files(store(spark, root)), labels(spark, root))
 
 
 def file_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -132,10 +141,10 @@ def destination_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_index(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "lesion_meta")
-    cleaned, model = C.clean_metadata(raw)
-    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(store(spark, root)), cleaned))
-    return FL.class_index(labelled, model.label_mapping())
+    lab = labels(spark, root).persist()
+    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(store(spark, root)), lab))
+    mapping = lab.groupBy(F.col("dx").alias("dx_name")).agg(F.first(F.col("dx_label").cast("long")).alias("dx_label"))
+    return FL.class_index(labelled, mapping)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -148,12 +157,11 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_file_counts(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "lesion_meta")
-    cleaned, model = C.clean_metadata(raw)
-    cleaned = cleaned.persist()
-    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(store(spark, root)), cleaned)).persist()
+    lab = labels(spark, root).persist()
+    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(store(spark, root)), lab)).persist()
     split = FL.split_filed_images(labelled)
-    return FL.class_file_counts(model.label_mapping(), cleaned, labelled, split)
+    mapping = lab.groupBy(F.col("dx").alias("dx_name")).agg(F.first(F.col("dx_label").cast("long")).alias("dx_label"))
+    return FL.class_file_counts(mapping, lab, labelled, split)
 
 
 def scan_class_folders(spark: SparkSession, root: str) -> DataFrame:

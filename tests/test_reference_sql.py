@@ -50,6 +50,7 @@ CASES = [
     (evaluation.prediction_quality_checks, evaluation.QUALITY_CHECKS_SQL),
     (evaluation.run_leaderboard, evaluation.RUN_LEADERBOARD_SQL),
     (evaluation.top_confusions, evaluation.TOP_CONFUSIONS_SQL),
+    (evaluation.evaluate_all_runs, evaluation.EVALUATE_ALL_RUNS_SQL),
     (evaluation.calibration_bins, evaluation.CALIBRATION_BINS_SQL),
     (runs.read_run_artifacts, runs.RUN_ARTIFACTS_SQL),
     (runs.load_current_run, runs.CURRENT_RUN_SQL),
@@ -67,7 +68,7 @@ def test_query_matches_reference_sql(spark, sf001, duck001, query, sql):
 ODD_CASES = [c for c in CASES if c[0] in (
     cleaning.clean_metadata_job, cleaning.duplicate_conflicts, cleaning.quarantine_invalid_metadata,
     cleaning.cleaning_counts, filing.organize_images_job, filing.stratified_split, filing.class_file_counts,
-    evaluation.confusion_matrix, evaluation.roc_auc, evaluation.prediction_quality_checks, evaluation.decode_labels,
+    evaluation.confusion_matrix, evaluation.roc_auc, evaluation.evaluate_all_runs, evaluation.log_loss, evaluation.prediction_quality_checks, evaluation.decode_labels,
     runs.run_inventory, runs.model_info,
 )]
 
