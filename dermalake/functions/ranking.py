@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dermalake.session import shuffle_partitions
+from dermalake.session import shared_dir, shuffle_partitions
 
 # Largest helper table joined by broadcast. Segment and histogram tables are checked against it
 # before a broadcast; above it the join is left to a shuffle.
@@ -43,6 +43,7 @@ def rank_within_groups(
     shared folder so both passes (segment counts and the final join) see the same partition layout.
     """
     spark = df.sparkSession
+    shared_dir(spark)  # the checkpoint below goes to the cluster's shared folder
     n_parts = num_partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ordered = (
@@ -109,6 +110,7 @@ def lower_median(df: DataFrame, column: str):
         return None if row is None else row["m"]
     # Many distinct values: range-partition the histogram, total each partition (one number per
     # partition reaches the driver), and order only the partition that holds the middle rank.
+    shared_dir(df.sparkSession)
     parts = (
         hist.repartitionByRange(shuffle_partitions(df.sparkSession), "v")
         .withColumn("_pid", F.spark_partition_id())
