@@ -24,8 +24,14 @@ def scored(spark: SparkSession, root: str, keep_probability: bool = False) -> Da
 
 
 def summary(spark: SparkSession, root: str) -> DataFrame:
-    """The one-pass evaluation summary restricted to scorable rows (small; persisted)."""
-    return E.valid_summary(E.evaluation_summary(predictions(spark, root))).persist()
+    """The one-pass evaluation summary restricted to scorable rows.
+
+    It holds a few hundred rows per run, and is materialized once here so the several metric branches
+    built on it reuse one scan of the predictions instead of racing to compute it.
+    """
+    s = E.valid_summary(E.evaluation_summary(predictions(spark, root))).persist()
+    s.count()
+    return s
 
 
 def cells(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +68,9 @@ def weighted_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    return E.classification_report(E.per_class_metrics(cells(spark, root))).drop("_order")
+    per_class = E.per_class_metrics(cells(spark, root)).persist()
+    per_class.count()
+    return E.classification_report(per_class).drop("_order")
 
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +84,9 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 def metrics_document(spark: SparkSession, root: str) -> DataFrame:
     """The per-run metrics documents, written as JSON (null fields kept) and read back."""
     c = cells(spark, root).persist()
-    doc = E.metrics_document(c, E.per_class_metrics(c))
+    per_class = E.per_class_metrics(c).persist()
+    per_class.count()
+    doc = E.metrics_document(c, per_class)
     out = scratch_path(spark, "metrics_documents")
     E.write_metrics_document(doc, out)
     return spark.read.schema(doc.schema).json(out)
