@@ -1,6 +1,6 @@
 """The metadata cleaning job and the queries that look at its steps.
 
-Reference SQL (DuckDB dialect, tables registered as views under their names) sits beside each query
+Cross-check SQL (DuckDB dialect, tables registered as views under their names) sits beside each query
 as a ``*_SQL`` constant; the tests compare the Spark result with it.
 """
 
@@ -247,7 +247,7 @@ def write_single_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Cross-check SQL (DuckDB)
 
 DEDUPLICATED_LINES_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -1,6 +1,7 @@
 """Evaluation queries over the ``predictions`` table, per training run.
 
-Reference SQL (DuckDB) for each query sits beside it as a ``*_SQL`` constant.
+DuckDB SQL computing the same rows sits beside each query as a ``*_SQL`` constant; the tests
+compare the two.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Cross-check SQL (DuckDB)
 
 SCORED_ROWS_SQL = """
 WITH k AS (SELECT run_id, max(len(probability)) AS k FROM predictions GROUP BY run_id),

@@ -1,6 +1,6 @@
 """Image filing: label raw image files from cleaned metadata, copy them into class folders, split them.
 
-Reference SQL (DuckDB) for the queries with fixed answers sits beside them as ``*_SQL`` constants.
+DuckDB SQL computing the same rows sits beside the queries with fixed answers as ``*_SQL`` constants.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def upload_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Cross-check SQL (DuckDB)
 
 _CANDIDATES_SQL = """
 SELECT path, split_part(base, '.', 1) AS image_id, base, size_bytes FROM (

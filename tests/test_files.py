@@ -12,6 +12,8 @@ from dermalake.plans.filing import organize_images
 from dermalake.sources.objects import stored_sizes
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+# Made-up cleaned rows and object keys for the test: marker, text file, case and multi-dot names,
+# one name in two folders, ids without a row, and a lower-cased id.
 CLEANED = [("I01", "nv", 0.0), ("I02", "nv", 0.0), ("I04", "mel", 2.0), ("I06", "bkl", 1.0), ("I05", "mel", 2.0)]
 PATHS = ["raw/img/", "raw/img/notes.txt", "raw/img/I01.jpg", "raw/img/I02.PNG", "raw/img/I04.v2.jpeg",
          "raw/img/a/I06.bmp", "raw/img/b/I06.bmp", "raw/img/I08.jpg", "raw/img/I99.jpg", "raw/img/i05.jpg"]
@@ -88,6 +90,7 @@ def test_organize_is_idempotent_and_one_source_per_destination(spark, tmp_path):
 
 
 def test_scan_class_folders(spark):
+    # made-up folder-per-class keys for the test
     rows = [(p, 1, T0, bytearray()) for p in ["ext/set/b/x.png", "ext/set/a/y.JPG", "ext/set/a/sub/z.tiff", "ext/set/top.png", "ext/set/a/n.txt"]]
     objs = spark.createDataFrame(rows, "path string, size_bytes bigint, modified_at timestamp, content binary")
     got = sorted(tuple(r) for r in FL.scan_class_folders(objs, "ext/set/").collect())

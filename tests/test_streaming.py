@@ -15,6 +15,7 @@ def stream_of(spark, schema, folder):
 
 
 def test_running_confusion_counts_each_id_once_across_restarts(spark, tmp_path):
+    # made-up prediction rows for the test
     rows = [(i, "r", f"I{i}", i % 3, [0.1, 0.2, 0.7] if i % 2 else [0.6, 0.3, 0.1], T0 + dt.timedelta(days=i)) for i in range(40)]
     # made-up late re-deliveries of ids 0..9 and one unscorable row
     late = [(i, "r", f"I{i}", i % 3, [0.1, 0.2, 0.7] if i % 2 else [0.6, 0.3, 0.1], T0 + dt.timedelta(days=90)) for i in range(10)]
@@ -34,6 +35,7 @@ def test_running_confusion_counts_each_id_once_across_restarts(spark, tmp_path):
 
 
 def test_clean_stream_keeps_the_line_cleaning_keeps(spark, tmp_path):
+    # made-up metadata lines for the test
     rows = [("L", "I1", "nv", "h", 30.0, "m", "b", "raw/a.csv", 2, T0 + dt.timedelta(days=5)),
             ("L", "I2", "mel", "h", 40.0, "f", "b", "raw/a.csv", 3, T0),
             ("L", "I1", None, "h", 50.0, "m", "b", "raw/b.csv", 2, T0)]  # arrives last but was loaded first
