@@ -91,19 +91,23 @@ def cleaned_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """One whole line per image_id (null is one key): earliest load, then file, then line."""
     return C.dedup_metadata(raw_metadata(spark, root))
 
 
 def require_values(spark: SparkSession, root: str) -> DataFrame:
+    """Lines (not de-duplicated) that carry a non-empty image id and a diagnosis."""
     return C.require_values(raw_metadata(spark, root)).select("source_file", "line_no", "image_id", "dx")
 
 
 def impute_median_age(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with a null age replaced by the exact lower median of the known ages."""
     filled, _ = C.impute_median(raw_metadata(spark, root).select("source_file", "line_no", "age"), "age", exact=True)
     return filled.select("source_file", "line_no", F.col("age").cast("double"))
 
 
 def approx_median_age(spark: SparkSession, root: str) -> DataFrame:
+    """Count of known ages and a median within 1% rank error (a distributed sketch)."""
     ages = raw_metadata(spark, root).select(F.col("age").cast("double").alias("age"))
     valid = F.when(~F.isnan("age"), F.col("age"))
     return ages.agg(
@@ -113,22 +117,26 @@ def approx_median_age(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_unknown_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with null sex, site and diagnosis type replaced by 'unknown'."""
     return C.fill_constant(raw_metadata(spark, root)).select("source_file", "line_no", "sex", "localization", "dx_type")
 
 
 def label_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Class dictionary of the cleaned rows: most frequent diagnosis is 0, ties by code point."""
     valid = C.validated(raw_metadata(spark, root))
     dictionaries = C.fit_dictionaries(valid, ["dx"])
     return C.label_mapping_from(dictionaries)
 
 
 def encode_dx(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with a diagnosis and its frequency-ranked code over those lines."""
     lines = raw_metadata(spark, root).where(F.col("dx").isNotNull()).select("source_file", "line_no", "dx")
     dictionaries = C.fit_dictionaries(lines, ["dx"])
     return C.apply_dictionary(lines, dictionaries, "dx", "dx_label")
 
 
 def encode_categoricals(spark: SparkSession, root: str) -> DataFrame:
+    """Independent frequency-ranked codes for sex, site and diagnosis type after the 'unknown' fill."""
     lines = C.fill_constant(raw_metadata(spark, root)).select("source_file", "line_no", "sex", "localization", "dx_type")
     dictionaries = C.fit_dictionaries(lines, ["sex", "localization", "dx_type"])
     encoded = C.encode(lines, dictionaries, C.ENCODINGS[1:])
@@ -136,6 +144,7 @@ def encode_categoricals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Line counts before cleaning, after de-duplication and after validation."""
     raw = raw_metadata(spark, root)
     raw_rows = raw.count()
     dedup = C.dedup_metadata(raw.select("image_id", "dx", *C.DEDUP_ORDER))
@@ -148,10 +157,12 @@ def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Ids delivered on several lines, with their number of versions and disagreeing columns."""
     return C.duplicate_conflicts(raw_metadata(spark, root))
 
 
 def quarantine_invalid_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Every dropped line with its reason, written beside the cleaned table and read back."""
     bad = C.quarantine(raw_metadata(spark, root)).select("source_file", "line_no", "image_id", "reason")
     out = scratch_path(spark, "quarantine_invalid_metadata")
     bad.write.mode("overwrite").parquet(out)
@@ -194,6 +205,7 @@ def apply_saved_encoding_job(raw: DataFrame, model: C.CleaningModel, out_path: s
 
 
 def apply_saved_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on lines loaded before the cutoff, save the model, and clean the later lines with it."""
     raw = raw_metadata(spark, root)
     work = scratch_path(spark, "apply_saved_encoding")
     model = fit_saved_encoding(raw, f"{work}/model")
@@ -201,22 +213,27 @@ def apply_saved_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per class of the cleaned table: code, record count and mean age."""
     return P.class_profile(cleaned_metadata(spark, root))
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequencies of diagnosis, sex and site in the cleaned table."""
     return P.value_counts(cleaned_metadata(spark, root))
 
 
 def age_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, sample standard deviation, minimum and maximum age of the cleaned table."""
     return P.age_summary(cleaned_metadata(spark, root))
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The one-record profile of the cleaned table stored with each training run."""
     return P.dataset_summary(cleaned_metadata(spark, root))
 
 
 def preview_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """The first five lines in file order."""
     return P.preview(raw_metadata(spark, root))
 
 

@@ -40,45 +40,55 @@ def cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_class(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted class and its probability for every scored prediction row."""
     return E.top_class(scored(spark, root))
 
 
 def one_hot_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator vector of the true class for every scored row."""
     return E.one_hot_labels(scored(spark, root))
 
 
 def decode_labels(spark: SparkSession, root: str) -> DataFrame:
+    """True and predicted class names from each run's stored class mapping."""
     mappings = R.class_mappings(read_table(spark, root, "run_files"))
     return E.decode_labels(scored(spark, root), mappings)
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the full K x K matrix of true against predicted class."""
     return E.confusion_matrix(cells(spark, root))
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, scored rows, correct rows and their share."""
     return E.accuracy(cells(spark, root))
 
 
 def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and class: support, predictions, true positives, precision, recall and F1."""
     return E.per_class_metrics(cells(spark, root))
 
 
 def weighted_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, support-weighted precision, recall and F1."""
     return E.weighted_metrics(E.per_class_metrics(cells(spark, root)))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, class rows plus 'accuracy', 'macro avg' and 'weighted avg'."""
     per_class = E.per_class_metrics(cells(spark, root)).persist()
     per_class.count()
     return E.classification_report(per_class).drop("_order")
 
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the mean clipped cross-entropy of the true class."""
     return E.log_loss_from_summary(summary(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, micro-averaged AUC over all row-class pairs at 200 thresholds."""
     return E.roc_auc(E.histogram_from_summary(summary(spark, root)))
 
 
@@ -94,6 +104,7 @@ def metrics_document(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows left out of evaluation or delivered twice, written to a quarantine table."""
     checks = E.quality_checks(predictions(spark, root))
     out = scratch_path(spark, "prediction_quarantine")
     checks.write.mode("overwrite").parquet(out)
@@ -119,16 +130,19 @@ def evaluate_all_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Runs ranked by recomputed accuracy (ties by run id)."""
     acc = E.accuracy(cells(spark, root))
     rank = F.row_number().over(Window.orderBy(F.desc("accuracy"), F.asc("run_id")))
     return acc.select("run_id", "accuracy", "n_scored", rank.cast("int").alias("rank"))
 
 
 def top_confusions(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the three most frequent confusions and their share of the true class."""
     return E.top_confusions(cells(spark, root))
 
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, confidence bins with accuracy and the expected calibration error."""
     return E.calibration_bins(scored(spark, root))
 
 

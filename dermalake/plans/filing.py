@@ -110,37 +110,45 @@ def write_labelled_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_raw_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under the raw image prefix (markers and hidden names too), without bytes."""
     return FL.list_objects(store(spark, root), FL.RAW_IMAGE_PREFIX)
 
 
 def filter_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Image files inside an '/img/' folder: no markers, image extension in any case."""
     return FL.filter_image_files(store(spark, root))
 
 
 def file_id(spark: SparkSession, root: str) -> DataFrame:
+    """Every object key with the id derived from its file name."""
     from dermalake.functions.paths import file_id as file_id_expr
 
     return store(spark, root).select("path", file_id_expr("path").alias("file_id"))
 
 
 def label_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw image files whose id has a cleaned row, with class name, code and destination."""
     return FL.labelled_files(filing_status(spark, root)).select("path", "image_id", "dx", "dx_label", "destination")
 
 
 def orphan_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw image files whose id has no cleaned row."""
     return FL.orphan_files(FL.candidate_files(store(spark, root)), labels(spark, root))
 
 
 def file_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Files per outcome under the raw image prefix: 'labelled', 'orphan' and 'ignored'."""
     under = FL.list_objects(store(spark, root), FL.RAW_IMAGE_PREFIX)
     return FL.outcome_counts(under, filing_status(spark, root))
 
 
 def destination_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Class-folder destinations that several source files map to."""
     return FL.destination_collisions(FL.labelled_files(filing_status(spark, root)))
 
 
 def class_index(spark: SparkSession, root: str) -> DataFrame:
+    """Class folders numbered in string order, with the class name each holds."""
     lab = labels(spark, root).persist()
     labelled = FL.labelled_files(FL.file_status(FL.candidate_files(store(spark, root)), lab))
     mapping = lab.groupBy(F.col("dx").alias("dx_name")).agg(F.first(F.col("dx_label").cast("long")).alias("dx_label"))
@@ -148,15 +156,18 @@ def class_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """The filed images split per class: the first fifth by file name is validation."""
     split = FL.split_filed_images(FL.labelled_files(filing_status(spark, root)))
     return split.select("destination", "dx_label", "subset")
 
 
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Training size, validation size and class count of the split."""
     return FL.split_counts(FL.split_filed_images(FL.labelled_files(filing_status(spark, root))))
 
 
 def class_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per class: cleaned records, labelled files, filed items and validation items."""
     lab = labels(spark, root).persist()
     labelled = FL.labelled_files(FL.file_status(FL.candidate_files(store(spark, root)), lab)).persist()
     split = FL.split_filed_images(labelled)
@@ -165,10 +176,12 @@ def class_file_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_class_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Files of an outside folder-per-class dataset with their class and class index."""
     return FL.scan_class_folders(store(spark, root), EXTERNAL_DATASET_ROOT)
 
 
 def upload_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Per local file: the raw-zone key it is uploaded to and whether that key collides."""
     listing = read_table(spark, root, "upload_listing")
     return U.upload_manifest(listing).select("folder", "rel_path", "dest_key", "collides")
 

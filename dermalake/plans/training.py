@@ -25,6 +25,7 @@ def features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_split(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled feature items split per class: the first fifth by image id is validation."""
     items = T.feature_items(T.qualifying_features(features(spark, root)))
     return T.split_items(items).select("image_id", "dx", "subset")
 
@@ -46,16 +47,19 @@ def _train_and_score(spark: SparkSession, root: str, hidden, seed: int = DEFAULT
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """A perceptron with hidden layers of 256 and 128 units, scored on the validation items."""
     _, _, scored = _train_and_score(spark, root, T.HIDDEN_LAYERS)
     return scored.select("image_id", "dx", "predicted", "probability")
 
 
 def train_logistic_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """A multinomial logistic regression, scored on the validation items."""
     _, _, scored = _train_and_score(spark, root, ())
     return scored.select("image_id", "dx", "predicted", "probability")
 
 
 def select_model_early_stopping(spark: SparkSession, root: str) -> DataFrame:
+    """Per-epoch validation loss and accuracy, with the chosen (lowest-loss) epoch."""
     ts = T.training_set(features(spark, root))
     history, chosen_epoch, model = T.early_stopping(ts, seed=DEFAULT_SEED)
     model.write().overwrite().save(scratch_path(spark, "early_stopping_model"))
@@ -138,6 +142,7 @@ def train_and_publish(spark: SparkSession, feature_rows: DataFrame, models_root:
 
 
 def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split, fit, score, evaluate and publish a run; one row of headline figures."""
     models_root = scratch_path(spark, "models")
     out = train_and_publish(spark, features(spark, root), models_root, cleaned_metadata(spark, root),
                             hidden=T.HIDDEN_LAYERS)
