@@ -48,11 +48,14 @@ class OrganizeResult:
     failed: int            # destinations that could not be written
 
 
-def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, report_root: str) -> OrganizeResult:
+def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, report_root: str,
+                    raw_root: str | None = None) -> OrganizeResult:
     """File every labelled raw image under ``cleaned/img/<code>/<base name>`` of ``store_root``.
 
     Keys and labels are joined without bytes; one source per destination is chosen (the smallest
-    path), and only then are the winners' bytes fetched with a key join and written inside tasks.
+    path). With ``raw_root`` (the raw zone as a folder every executor mounts) each copy task reads its
+    source by key, so bytes never cross a shuffle; otherwise the winners' bytes are taken from the
+    ``content`` column of ``objects`` with a key join (the key list is broadcast when its size allows).
     Writes are atomic and skip objects that already hold the right bytes, so the job can be rerun
     after a stop; raw objects are only read.
     """
@@ -60,8 +63,14 @@ def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, rep
     status.write.mode("overwrite").parquet(f"{report_root}/status")
     status = objects.sparkSession.read.parquet(f"{report_root}/status")
     winners = FL.destination_winners(FL.labelled_files(status)).select("path", "destination", "n_sources")
-    payload = objects.where(FL.is_candidate()).select("path", "content").join(broadcast_checked(winners), "path")
-    results, staging = OBJ.store_objects(payload, store_root, key_col="destination", content_col="content")
+    if raw_root is not None:
+        base = raw_root.rstrip("/") + "/"
+        sources = winners.withColumn("source", F.concat(F.lit(base), F.col("path")))
+        results, staging = OBJ.store_objects(sources, store_root, key_col="destination", content_col=None,
+                                             source_col="source")
+    else:
+        payload = objects.where(FL.is_candidate()).select("path", "content").join(broadcast_checked(winners), "path")
+        results, staging = OBJ.store_objects(payload, store_root, key_col="destination", content_col="content")
     try:
         results.write.mode("overwrite").parquet(f"{report_root}/copies")
     finally:

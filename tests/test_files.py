@@ -108,3 +108,20 @@ def test_upload_routing(spark):
                    "c.csv": ("raw/c.csv", False), "x/img/d.jpg": ("raw/d.jpg", False)}
     rep = upload_report(upload_manifest(listing)).first()
     assert (rep["files"], rep["destinations"], rep["colliding_files"], rep["ok"]) == (5, 4, 2, True)
+
+
+def test_organize_from_a_raw_folder_reads_bytes_by_key(spark, tmp_path):
+    from dermalake.sources.objects import read_object_folder
+
+    raw = tmp_path / "raw_zone"
+    for p in PATHS:
+        if p.endswith("/"):
+            continue
+        target = raw / p
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(p.encode())
+    listing = read_object_folder(spark, str(raw), with_content=False)
+    result = organize_images(listing, cleaned(spark), str(tmp_path / "store"), str(tmp_path / "r"), raw_root=str(raw))
+    assert (result.processed, result.skipped, result.failed) == (5, 3, 0)
+    with open(os.path.join(tmp_path, "store", "cleaned/img/1/I06.bmp"), "rb") as fh:
+        assert fh.read() == b"raw/img/a/I06.bmp"
