@@ -44,10 +44,12 @@ def rank_within_groups(
     """
     spark = df.sparkSession
     shared_dir(spark)  # the checkpoint below goes to the cluster's shared folder
-    n_parts = num_partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    # Without an explicit count, adaptive execution may merge neighbouring range partitions; merged
+    # partitions still hold contiguous key ranges, which is all the offsets below rely on.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ordered = (
-        df.repartitionByRange(n_parts, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -156,3 +156,17 @@ def write_run_artifacts(spark: SparkSession, root: str) -> DataFrame:
     models_root = scratch_path(spark, "models")
     train_and_publish(spark, features(spark, root), models_root, cleaned_metadata(spark, root), hidden=())
     return RUNS.read_run_files(spark, models_root)
+
+
+# Cross-check SQL (DuckDB)
+
+FEATURE_SPLIT_SQL = """
+WITH q AS (SELECT * FROM image_features
+           WHERE dx IS NOT NULL AND features IS NOT NULL AND len(list_filter(features, lambda x: isnan(x))) = 0),
+items AS (SELECT image_id, min(dx) AS dx FROM q GROUP BY image_id)
+SELECT image_id, dx,
+       CASE WHEN row_number() OVER (PARTITION BY dx ORDER BY image_id) - 1
+                 < floor(CAST(0.2 AS DOUBLE) * count(*) OVER (PARTITION BY dx))
+            THEN 'validation' ELSE 'training' END AS subset
+FROM items
+"""

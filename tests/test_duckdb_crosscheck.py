@@ -2,7 +2,7 @@
 
 import pytest
 
-from dermalake.plans import cleaning, evaluation, filing, incremental, runs
+from dermalake.plans import cleaning, evaluation, filing, incremental, runs, training
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -57,6 +57,7 @@ CASES = [
     (runs.health_check, runs.HEALTH_CHECK_SQL),
     (runs.run_inventory, runs.RUN_INVENTORY_SQL),
     (runs.model_info, runs.MODEL_INFO_SQL),
+    (training.feature_split, training.FEATURE_SPLIT_SQL),
 ]
 
 
