@@ -179,7 +179,7 @@ LEFT JOIN cells ON cells.run_id = a.run_id AND cells.label = a.c AND cells.predi
 """
 
 ACCURACY_SQL = f"""
-SELECT run_id, CAST(sum(n) AS BIGINT) AS n_scored, CAST(sum(n) FILTER (WHERE label = predicted) AS BIGINT) AS correct,
+SELECT run_id, CAST(sum(n) AS BIGINT) AS n_scored, CAST(coalesce(sum(n) FILTER (WHERE label = predicted), 0) AS BIGINT) AS correct,
        CAST(coalesce(sum(n) FILTER (WHERE label = predicted), 0) AS DOUBLE) / sum(n) AS accuracy
 FROM ({_CELLS_SQL}) GROUP BY run_id
 """
