@@ -118,7 +118,10 @@ def training_set(features: DataFrame, fraction: float = VALIDATION_FRACTION) ->
     split = split_items(items, fraction)
     classes = class_table(items).persist()
     names = [r["dx"] for r in classes.orderBy("label").collect()]
-    labelled = with_labels(split, classes).persist()
+    # MLlib's optimizers run one task per partition per iteration; spread the (narrow) training rows
+    # over the cluster's cores, since upstream shuffles of small tables are merged into few partitions.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    labelled = with_labels(split, classes).repartition(cores).persist()
     first = labelled.select(F.size("features").alias("n")).first()
     return TrainingSet(labelled, names, int(first["n"]) if first else 0)
 
