@@ -187,13 +187,15 @@ def class_labels(raw: DataFrame) -> DataFrame:
     return apply_dictionary(kept, dictionary, "dx", "dx_label")
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+def quarantine(raw: DataFrame, dedup: DataFrame | None = None) -> DataFrame:
     """Every raw line that cleaning drops, with its reason.
 
     ``missing_image_id``: null or empty id; ``duplicate``: not the kept line of its id; ``missing_dx``:
     the kept line has no diagnosis. Cleaned rows plus quarantined lines are exactly the input lines.
+    Pass the already de-duplicated lines as ``dedup`` to avoid computing them again.
     """
-    kept = dedup_metadata(raw).select("source_file", "line_no", F.lit(True).alias("_kept"), F.col("dx").alias("_kdx"))
+    dedup = dedup if dedup is not None else dedup_metadata(raw)
+    kept = dedup.select("source_file", "line_no", F.lit(True).alias("_kept"), F.col("dx").alias("_kdx"))
     tagged = raw.join(kept, ["source_file", "line_no"], "left")
     reason = (
         F.when(F.col("image_id").isNull() | (F.col("image_id") == ""), F.lit("missing_image_id"))

@@ -63,13 +63,14 @@ def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | Non
     check_output_folders(input_paths or [], folders)
     raw_obs = Observation("raw_lines")
     observed = raw.observe(raw_obs, F.count(F.lit(1)).alias("n"))
-    cleaned, model = C.clean_metadata(observed)
+    dedup = C.dedup_metadata(observed).persist()
+    cleaned, model = C.clean_deduplicated(dedup)
     cleaned.write.mode("overwrite").parquet(folders["cleaned"])
     written = cleaned.sparkSession.read.parquet(folders["cleaned"])
     mapping = model.label_mapping()
     csv_io.write_single_csv(mapping.orderBy("dx_label"), folders["label_mapping"])
     csv_io.write_single_csv(written, folders["cleaned_csv"])
-    C.quarantine(raw).write.mode("overwrite").parquet(folders["quarantine"])
+    C.quarantine(raw, dedup).write.mode("overwrite").parquet(folders["quarantine"])
     cleaned_rows = written.count()  # Parquet footer metadata; no data scan
     LOG.info("cleaning: %d lines read, %d cleaned rows written to %s", raw_obs.get["n"], cleaned_rows, folders["cleaned"])
     return CleaningOutputs(written, mapping, int(raw_obs.get["n"]), int(cleaned_rows), folders)

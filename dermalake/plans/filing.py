@@ -15,6 +15,7 @@ from dermalake.functions.ranking import broadcast_checked
 from dermalake.operators import clean as C
 from dermalake.operators import files as FL
 from dermalake.operators import upload as U
+from dermalake.operators.images import spread
 from dermalake.plans.cleaning import CLEANED_METADATA_SQL
 from dermalake.session import scratch_path
 from dermalake.sources import objects as OBJ
@@ -65,11 +66,12 @@ def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, rep
     winners = FL.destination_winners(FL.labelled_files(status)).select("path", "destination", "n_sources")
     if raw_root is not None:
         base = raw_root.rstrip("/") + "/"
-        sources = winners.withColumn("source", F.concat(F.lit(base), F.col("path")))
+        cores = objects.sparkSession.sparkContext.defaultParallelism
+        sources = winners.withColumn("source", F.concat(F.lit(base), F.col("path"))).repartition(cores)
         results, staging = OBJ.store_objects(sources, store_root, key_col="destination", content_col=None,
                                              source_col="source")
     else:
-        payload = objects.where(FL.is_candidate()).select("path", "content").join(broadcast_checked(winners), "path")
+        payload = spread(objects.where(FL.is_candidate()).select("path", "content").join(broadcast_checked(winners), "path"))
         results, staging = OBJ.store_objects(payload, store_root, key_col="destination", content_col="content")
     try:
         results.write.mode("overwrite").parquet(f"{report_root}/copies")
