@@ -9,16 +9,30 @@ state (the fill median and codes are global, so they are recomputed) and written
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dermalake.functions.ranking import broadcast_checked
+
 from dermalake.operators import clean as C
 from dermalake.sources.tables import LESION_META
 from dermalake.streaming import tables as V
 
 
 def merge_lines(state: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Per image_id, the line cleaning keeps among the stored and the new lines."""
-    return C.dedup_metadata(state.unionByName(new_lines.select(*state.columns)))
+    """Per image_id, the line cleaning keeps among the stored and the new lines (an upsert).
+
+    Only the new lines are shuffled: they are reduced to one line per id, the stored rows of those
+    ids are picked with a key join (the key set is broadcast after a size check; null ids match
+    null ids), merged with them, and every other stored row is carried over untouched.
+    """
+    new_best = C.dedup_metadata(new_lines.select(*state.columns)).persist()
+    keys = broadcast_checked(new_best.select(F.col(C.KEY).alias("_k")).distinct())
+    match = state[C.KEY].eqNullSafe(keys["_k"])
+    touched = state.join(keys, match, "left_semi")
+    untouched = state.join(keys, match, "left_anti")
+    merged = C.dedup_metadata(touched.unionByName(new_best))
+    return untouched.unionByName(merged)
 
 
 def start_clean_stream(stream: DataFrame, checkpoint: str, state_root: str, cleaned_root: str,
