@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalescing, skew joins, runtime
-# broadcast decisions) and Arrow for the few Python batch steps.
+# broadcast decisions), Arrow for the few Python batch steps, and RocksDB for streaming state (the
+# once-per-prediction state grows with the stream, so it must live off-heap and spill to disk).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from dermalake.functions.ranking import lower_median
 from dermalake.operators import clean as C
