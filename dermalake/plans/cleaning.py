@@ -163,11 +163,9 @@ def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Every dropped line with its reason, written beside the cleaned table and read back."""
-    bad = C.quarantine(raw_metadata(spark, root)).select("source_file", "line_no", "image_id", "reason")
-    out = scratch_path(spark, "quarantine_invalid_metadata")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Every dropped line with its reason, as the cleaning job writes it beside the cleaned table."""
+    out = run_cleaning_job(raw_metadata(spark, root), scratch_path(spark, "quarantine_invalid_metadata"))
+    return spark.read.parquet(out.folders["quarantine"]).select("source_file", "line_no", "image_id", "reason")
 
 
 def fit_saved_encoding(raw: DataFrame, out_root: str, cutoff: str = SAVED_ENCODING_CUTOFF) -> C.CleaningModel:
