@@ -29,6 +29,9 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
         kind, line = rows[y, 0], rows[y, 1:].astype(np.int32)
         if kind == 0:
             cur = line
+        elif kind == 1 and stride % bpp == 0:
+            # Sub: each byte adds the reconstructed byte one pixel to the left -> running sum per channel
+            cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1)
         elif kind == 2:
             cur = (line + prev) & 0xFF
         else:
