@@ -67,7 +67,7 @@ def classifier(n_features: int, n_classes: int, hidden=HIDDEN_LAYERS, seed: int
     if hidden:
         mlp = MultilayerPerceptronClassifier(
             featuresCol="scaled_vec", labelCol="label", layers=[n_features, *hidden, n_classes],
-            seed=seed, maxIter=max_iter, blockSize=128,
+            seed=seed, maxIter=max_iter, blockSize=512,  # rows stacked per matrix product
         )
         if initial_weights is not None:
             mlp.setInitialWeights(initial_weights)
