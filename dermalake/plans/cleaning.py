@@ -35,6 +35,8 @@ class CleaningOutputs:
     raw_rows: int
     cleaned_rows: int
     folders: dict
+    deduplicated_rows: int = 0
+    age_fill: float | None = None
 
 
 def check_output_folders(inputs: list[str], outputs: dict) -> None:
@@ -72,8 +74,10 @@ def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | Non
     csv_io.write_single_csv(written, folders["cleaned_csv"])
     C.quarantine(raw, dedup).write.mode("overwrite").parquet(folders["quarantine"])
     cleaned_rows = written.count()  # Parquet footer metadata; no data scan
+    deduplicated_rows = dedup.count()  # already cached by the cleaning steps
     LOG.info("cleaning: %d lines read, %d cleaned rows written to %s", raw_obs.get["n"], cleaned_rows, folders["cleaned"])
-    return CleaningOutputs(written, mapping, int(raw_obs.get["n"]), int(cleaned_rows), folders)
+    return CleaningOutputs(written, mapping, int(raw_obs.get["n"]), int(cleaned_rows), folders,
+                           int(deduplicated_rows), model.age_fill)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -85,6 +89,19 @@ def clean_metadata_job(spark: SparkSession, root: str) -> DataFrame:
     return run_cleaning_job(raw_metadata(spark, root), scratch_path(spark, "clean_metadata_job")).cleaned
 
 
+def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cleaning run: lines at each stage, dropped lines by reason, and the age fill value."""
+    out = run_cleaning_job(raw_metadata(spark, root), scratch_path(spark, "cleaning_report"))
+    dropped = spark.read.parquet(out.folders["quarantine"])
+    return dropped.agg(
+        F.lit(out.raw_rows).cast("long").alias("raw_rows"),
+        F.lit(out.deduplicated_rows).cast("long").alias("deduplicated_rows"),
+        F.lit(out.cleaned_rows).cast("long").alias("cleaned_rows"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in ("missing_image_id", "duplicate", "missing_dx")],
+        F.lit(out.age_fill).cast("double").alias("age_fill"),
+    )
+
+
 def cleaned_metadata(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned table without writing it (used by queries that build on it)."""
     cleaned, _ = C.clean_metadata(raw_metadata(spark, root))
@@ -398,3 +415,18 @@ SELECT avg(age) AS mean, stddev_samp(age) AS std, min(age) AS min, max(age) AS m
 PREVIEW_SQL = """
 SELECT * FROM lesion_meta ORDER BY source_file, line_no LIMIT 5
 """
+
+CLEANING_REPORT_SQL = f"""
+WITH q AS ({QUARANTINED_LINES_SQL}),
+dedup AS ({DEDUPLICATED_LINES_SQL}),
+valid AS (SELECT * FROM dedup WHERE image_id IS NOT NULL AND image_id <> '' AND dx IS NOT NULL),
+ages AS (SELECT age, count(*) AS c FROM valid WHERE age IS NOT NULL AND NOT isnan(age) GROUP BY age),
+med AS (SELECT min(age) AS m FROM (
+  SELECT age, sum(c) OVER (ORDER BY age) AS cs, sum(c) OVER () AS tot FROM ages) WHERE cs * 2 >= tot)
+SELECT (SELECT count(*) FROM lesion_meta) AS raw_rows, (SELECT count(*) FROM dedup) AS deduplicated_rows,
+       (SELECT count(*) FROM valid) AS cleaned_rows,
+       (SELECT count(*) FROM q WHERE reason = 'missing_image_id') AS missing_image_id,
+       (SELECT count(*) FROM q WHERE reason = 'duplicate') AS duplicate,
+       (SELECT count(*) FROM q WHERE reason = 'missing_dx') AS missing_dx,
+       (SELECT m FROM med) AS age_fill
+"""

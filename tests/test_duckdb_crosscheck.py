@@ -15,6 +15,7 @@ CASES = [
     (cleaning.encode_dx, cleaning.ENCODED_DX_SQL),
     (cleaning.encode_categoricals, cleaning.ENCODED_CATEGORICALS_SQL),
     (cleaning.cleaning_counts, cleaning.CLEANING_COUNTS_SQL),
+    (cleaning.cleaning_report, cleaning.CLEANING_REPORT_SQL),
     (cleaning.duplicate_conflicts, cleaning.DUPLICATE_CONFLICTS_SQL),
     (cleaning.quarantine_invalid_metadata, cleaning.QUARANTINED_LINES_SQL),
     (cleaning.class_profile, cleaning.CLASS_PROFILE_SQL),
