@@ -248,6 +248,11 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.dataset_summary(cleaned_metadata(spark, root))
 
 
+def class_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of loading, each class's share of the cleaned records, to spot shifts in intake."""
+    return P.class_balance_by_month(cleaned_metadata(spark, root))
+
+
 def preview_metadata(spark: SparkSession, root: str) -> DataFrame:
     """The first five lines in file order."""
     return P.preview(raw_metadata(spark, root))
@@ -430,3 +435,9 @@ SELECT (SELECT count(*) FROM lesion_meta) AS raw_rows, (SELECT count(*) FROM ded
        (SELECT count(*) FROM q WHERE reason = 'missing_dx') AS missing_dx,
        (SELECT m FROM med) AS age_fill
 """
+
+CLASS_BALANCE_DRIFT_SQL = f"""
+WITH c AS ({CLEANED_METADATA_SQL}),
+m AS (SELECT strftime(timezone('UTC', loaded_at), '%Y-%m') AS month, dx, count(*) AS records FROM c GROUP BY ALL)
+SELECT month, dx, records, records / sum(records) OVER (PARTITION BY month) AS share FROM m
+"""

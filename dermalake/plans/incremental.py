@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dermalake.functions.times import utc_month
 from dermalake.operators import clean as C
 from dermalake.plans.cleaning import raw_metadata
 from dermalake.session import scratch_path
@@ -19,11 +20,6 @@ from dermalake.streaming import tables as V
 from dermalake.streaming.clean_stream import merge_lines
 
 
-def utc_month(ts_col: str) -> F.Column:
-    """'yyyy-MM' of an instant in UTC, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts_col).cast("timestamp_ntz")), "yyyy-MM")
-
-
 def month_keys(raw: DataFrame) -> list[str]:
     return [r["m"] for r in raw.select(utc_month("loaded_at").alias("m")).distinct().orderBy("m").collect()]
 

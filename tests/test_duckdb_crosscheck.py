@@ -19,6 +19,7 @@ CASES = [
     (cleaning.duplicate_conflicts, cleaning.DUPLICATE_CONFLICTS_SQL),
     (cleaning.quarantine_invalid_metadata, cleaning.QUARANTINED_LINES_SQL),
     (cleaning.class_profile, cleaning.CLASS_PROFILE_SQL),
+    (cleaning.class_balance_drift, cleaning.CLASS_BALANCE_DRIFT_SQL),
     (cleaning.value_counts, cleaning.VALUE_COUNTS_SQL),
     (cleaning.age_summary, cleaning.AGE_SUMMARY_SQL),
     (cleaning.preview_metadata, cleaning.PREVIEW_SQL),
