@@ -59,6 +59,7 @@ CASES = [
     (runs.health_check, runs.HEALTH_CHECK_SQL),
     (runs.run_inventory, runs.RUN_INVENTORY_SQL),
     (runs.model_info, runs.MODEL_INFO_SQL),
+    (runs.run_metric_drift, runs.RUN_METRIC_DRIFT_SQL),
     (training.feature_split, training.FEATURE_SPLIT_SQL),
 ]
 
