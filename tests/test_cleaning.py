@@ -125,3 +125,16 @@ def test_dataset_summary_missing_column(spark):
     assert row["total_samples"] == 1 and row["localization_distribution"] == {}
     assert row["age_statistics"] == (None, None, None, None)
     assert row["class_distribution"] == {"nv": 1}
+
+
+def test_dictionaries_match_mllib_string_indexer(spark, sf001):
+    from pyspark.ml.feature import StringIndexer
+
+    from dermalake.plans.cleaning import raw_metadata
+
+    filled = C.fill_constant(C.validated(raw_metadata(spark, sf001)))
+    ours = {(r["column"], r["value"]): r["code"] for r in C.fit_dictionaries(filled, ["dx", "sex", "localization", "dx_type"]).collect()}
+    for column in ("dx", "sex", "localization", "dx_type"):
+        model = StringIndexer(inputCol=column, outputCol="_code", stringOrderType="frequencyDesc").fit(filled)
+        theirs = {(column, label): code for code, label in enumerate(model.labels)}
+        assert {k: v for k, v in ours.items() if k[0] == column} == theirs
