@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from dermalake.functions.ranking import lower_median
 from dermalake.operators import clean as C
@@ -138,3 +139,22 @@ def test_dictionaries_match_mllib_string_indexer(spark, sf001):
         model = StringIndexer(inputCol=column, outputCol="_code", stringOrderType="frequencyDesc").fit(filled)
         theirs = {(column, label): code for code, label in enumerate(model.labels)}
         assert {k: v for k, v in ours.items() if k[0] == column} == theirs
+
+
+def test_saved_encoding_applies_or_refuses(spark, sf001, sf0001, tmp_path):
+    from dermalake.plans import cleaning
+
+    raw = cleaning.raw_metadata(spark, sf001)
+    model = cleaning.fit_saved_encoding(raw, str(tmp_path / "model"))
+    out = cleaning.apply_saved_encoding_job(raw, model, str(tmp_path / "cleaned"))
+    codes = {(r["column"], r["value"]): float(r["code"]) for r in model.dictionaries.collect()}
+    for r in out.collect():
+        assert r["loaded_at"].year >= 2026
+        assert r["dx_label"] == codes[("dx", r["dx"])] and r["sex_encoded"] == codes[("sex", r["sex"])]
+    assert out.where(F.col("age").isNull()).count() == 0 or model.age_fill is None
+    small = cleaning.raw_metadata(spark, sf0001)
+    small_model = cleaning.fit_saved_encoding(small, str(tmp_path / "model_small"))
+    target = tmp_path / "refused"
+    with pytest.raises(ValueError, match="missing from the saved dictionaries"):
+        cleaning.apply_saved_encoding_job(small, small_model, str(target))
+    assert not target.exists()
