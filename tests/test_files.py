@@ -125,3 +125,13 @@ def test_organize_from_a_raw_folder_reads_bytes_by_key(spark, tmp_path):
     assert (result.processed, result.skipped, result.failed) == (5, 3, 0)
     with open(os.path.join(tmp_path, "store", "cleaned/img/1/I06.bmp"), "rb") as fh:
         assert fh.read() == b"raw/img/a/I06.bmp"
+
+
+def test_a_failed_copy_is_counted_and_the_rest_are_stored(spark, tmp_path):
+    store = tmp_path / "store"
+    (store / "cleaned/img/0/I01.jpg").mkdir(parents=True)  # a folder where a file must go
+    result = organize_images(objects(spark), cleaned(spark), str(store), str(tmp_path / "r"))
+    written = {r["key"]: r["written"] for r in result.copies.collect()}
+    assert result.failed == 1 and written["cleaned/img/0/I01.jpg"] is False
+    assert sum(written.values()) == 3
+    assert (store / "cleaned/img/2/I04.v2.jpeg").read_bytes() == b"raw/img/I04.v2.jpeg"
