@@ -135,3 +135,24 @@ def test_a_failed_copy_is_counted_and_the_rest_are_stored(spark, tmp_path):
     assert result.failed == 1 and written["cleaned/img/0/I01.jpg"] is False
     assert sum(written.values()) == 3
     assert (store / "cleaned/img/2/I04.v2.jpeg").read_bytes() == b"raw/img/I04.v2.jpeg"
+
+
+def test_upload_rejects_missing_folders_and_fails_on_missing_files(spark, tmp_path):
+    from dermalake.plans.filing import upload_folders
+
+    local = tmp_path / "drop"
+    (local / "img").mkdir(parents=True)
+    (local / "img" / "a.jpg").write_bytes(b"a")  # made-up file content for the test
+    schema = "folder string, rel_path string, size_bytes bigint, modified_at timestamp, source_path string, folder_path string"
+    ok_rows = [("drop", "img/a.jpg", 1, T0, str(local / "img" / "a.jpg"), str(local))]
+    report = upload_folders(spark.createDataFrame(ok_rows, schema), str(tmp_path / "s1"), str(tmp_path / "r1")).first()
+    assert (report["files"], report["ok"]) == (1, True)
+    assert (tmp_path / "s1" / "raw" / "img" / "a.jpg").read_bytes() == b"a"
+    missing_folder = [("gone", "x.jpg", 1, T0, str(tmp_path / "gone" / "x.jpg"), str(tmp_path / "gone"))]
+    with pytest.raises(FileNotFoundError):
+        upload_folders(spark.createDataFrame(missing_folder, schema), str(tmp_path / "s2"), str(tmp_path / "r2"))
+    assert not (tmp_path / "s2").exists()
+    missing_file = ok_rows + [("drop", "b.csv", 1, T0, str(local / "b.csv"), str(local))]
+    with pytest.raises(RuntimeError):
+        upload_folders(spark.createDataFrame(missing_file, schema), str(tmp_path / "s3"), str(tmp_path / "r3"))
+    assert (tmp_path / "s3" / "raw" / "img" / "a.jpg").read_bytes() == b"a"
