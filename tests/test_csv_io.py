@@ -66,3 +66,14 @@ def test_csv_round_trip(spark, tmp_path):
     assert rows[0]["a"] == " a " and rows[0]["b"] == "" and rows[0]["c"] is None and math.isnan(rows[0]["d"])
     csv_io.write_single_csv(df, str(tmp_path / "one"))
     assert len([f for f in os.listdir(tmp_path / "one") if f.endswith(".csv")]) == 1
+
+
+def test_nested_output_folders_are_refused(spark, tmp_path):
+    from dermalake.plans.cleaning import check_output_folders, write_cleaned_csv_folder
+
+    df = spark.createDataFrame([("a",)], "x string")
+    with pytest.raises(ValueError, match="overlaps input"):
+        write_cleaned_csv_folder(df, str(tmp_path / "in" / "out"), [str(tmp_path / "in")], [])
+    with pytest.raises(ValueError, match="overlaps output"):
+        check_output_folders([], {"cleaned": str(tmp_path / "c"), "images": str(tmp_path / "c" / "img")})
+    check_output_folders([str(tmp_path / "in")], {"a": str(tmp_path / "a"), "b": str(tmp_path / "b")})
