@@ -51,3 +51,19 @@ def test_clean_stream_keeps_the_line_cleaning_keeps(spark, tmp_path):
     want, _ = C.clean_metadata(df)
     assert [r["image_id"] for r in got.collect()] == ["I2"]
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_incremental_cleaning_resumes_after_a_stop(spark, sf0001, tmp_path):
+    from dermalake.functions.times import utc_month
+    from dermalake.plans.cleaning import raw_metadata
+    from dermalake.plans.incremental import incremental_clean, month_keys
+
+    raw = raw_metadata(spark, sf0001)
+    months = month_keys(raw)
+    early = raw.where(utc_month("loaded_at") <= months[len(months) // 2])
+    state, cleaned = str(tmp_path / "state"), str(tmp_path / "cleaned")
+    incremental_clean(early, state, cleaned)  # stops after the first half of the months
+    got = incremental_clean(raw, state, cleaned)  # resumes with the remaining months
+    want, _ = C.clean_metadata(raw)
+    cols = ["image_id", "source_file", "line_no", "dx_label", "sex_encoded", "localization_encoded", "dx_type_encoded"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
