@@ -1,0 +1,34 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dermalake.llm.text import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Rows (node, component) for every node of ``edges`` (a, b); a component is named by its least node.
+
+    Alternates two steps until nothing changes: every node hangs its larger neighbours under the least node
+    it knows, then its smaller ones. Chains halve in each round, so long chains take few rounds, and each
+    round is a grouped minimum and a join whose hot keys adaptive execution can split.
+    """
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    links = stored(edges.select(high.alias("a"), low.alias("b")).where("a <> b").distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = stored(larger, "links")
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
