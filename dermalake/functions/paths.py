@@ -42,3 +42,8 @@ def first_segment(rel_path) -> Column:
 def destination_path(label, name, prefix: str = "cleaned/img") -> Column:
     """``<prefix>/<integer label>/<name>``; null when the label is null."""
     return F.concat(F.lit(prefix + "/"), _col(label).cast("int").cast("string"), F.lit("/"), _col(name))
+
+
+def decoded_path(uri: Column) -> Column:
+    """A scanned file's path as its store names it: ``_metadata.file_path`` is percent-encoded."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -8,6 +8,9 @@ locally, and a small table of per-partition segment counts gives every row its g
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,18 +72,16 @@ def rank_within_groups(
             "_total": F.sum("_n").over(by_group),
         }
     ).select("_pid", *group_cols, "_first", "_offset", "_total")
-    joined = ordered.join(broadcast_checked(segments), on=["_pid", *group_cols], how="inner")
+    # Null groups are groups like others.
+    segments = segments.withColumnsRenamed({c: f"_of_{c}" for c in ["_pid", *group_cols]})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ["_pid", *group_cols]])
+    joined = ordered.join(broadcast_checked(segments), same).drop(*[f"_of_{c}" for c in ["_pid", *group_cols]])
     out = joined.withColumn(rank_col, (F.col("_pos") - F.col("_first") + F.col("_offset")).cast("long"))
     if size_col:
         out = out.withColumn(size_col, F.col("_total").cast("long"))
     return out.drop("_mid", "_pid", "_pos", "_first", "_offset", "_total")
 
 
-# Above this many distinct values the median histogram is ranked with range partitioning instead of
-# one ordered window.
-HISTOGRAM_WINDOW_LIMIT = 1_000_000
-
-
 def lower_median(df: DataFrame, column: str):
     """Exact lower median of a numeric column, skipping null and NaN; ``None`` when nothing qualifies.
 
@@ -94,32 +95,18 @@ def lower_median(df: DataFrame, column: str):
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
         .groupBy("v")
         .agg(F.count("*").alias("n"))
-        .persist()
     )
-    distinct = hist.count()
-    if distinct == 0:
-        hist.unpersist()
-        return None
-    if distinct <= HISTOGRAM_WINDOW_LIMIT:
-        running = hist.withColumns(
-            {
-                "cum": F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)),
-                "tot": F.sum("n").over(Window.partitionBy()),
-            }
-        )
-        row = running.where(F.col("cum") * 2 >= F.col("tot")).agg(F.min("v").alias("m")).first()
-        hist.unpersist()
-        return None if row is None else row["m"]
-    # Many distinct values: range-partition the histogram, total each partition (one number per
-    # partition reaches the driver), and order only the partition that holds the middle rank.
+    # Range-partition the histogram, total each partition (one number per partition reaches the driver),
+    # and order only the partition that holds the middle rank.
     shared_dir(df.sparkSession)
     parts = (
         hist.repartitionByRange(shuffle_partitions(df.sparkSession), "v")
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    hist.unpersist()
     totals = parts.groupBy("_pid").agg(F.sum("n").alias("s")).orderBy("_pid").collect()
+    if not totals:
+        return None
     total = sum(r["s"] for r in totals)
     before, target_pid = 0, totals[-1]["_pid"]
     for r in totals:

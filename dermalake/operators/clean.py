@@ -216,11 +216,12 @@ def duplicate_conflicts(raw: DataFrame, compare=("lesion_id", "dx", "dx_type", "
         F.sum("_n").alias("n_lines"),
         F.count("*").alias("n_versions"),
         *[
-            (F.size(F.collect_set(c)) + F.max(F.col(c).isNull().cast("int"))).alias("_d_" + c)
+            # Least and greatest value differ, or a null stands beside a value. NaN equals NaN.
+            ((F.min(c) != F.max(c)) | (F.max(F.col(c).isNull()) & F.max(F.col(c).isNotNull()))).alias("_d_" + c)
             for c in compare
         ],
     )
-    names = F.array(*[F.when(F.col("_d_" + c) > 1, F.lit(c)) for c in compare])
+    names = F.array(*[F.when(F.col("_d_" + c), F.lit(c)) for c in compare])
     return per_id.where(F.col("n_lines") > 1).select(
         KEY,
         F.col("n_lines").cast("long").alias("n_lines"),

@@ -2,8 +2,8 @@
 
 Lines are processed in batches by calendar month (UTC) of ``loaded_at``. After each month the stored
 de-duplicated state and the cleaned table equal the cleaning job over every line loaded so far. Each
-month commits atomically (state and cleaned table first, then a marker); a restarted run resumes
-after the last committed month.
+month commits atomically (state and cleaned table first, then a marker). A later run merges the last
+committed month again, as lines may have been loaded in it since, and goes on from there.
 """
 
 from __future__ import annotations
@@ -24,13 +24,19 @@ def month_keys(raw: DataFrame) -> list[str]:
     return [r["m"] for r in raw.select(utc_month("loaded_at").alias("m")).distinct().orderBy("m").collect()]
 
 
+def month_number(month: str) -> int:
+    """A month's version: it stays the same when months are added to the input or dropped from it."""
+    year, number = month.split("-")[:2]
+    return int(year) * 12 + int(number) - 1
+
+
 def incremental_clean(raw: DataFrame, state_root: str, cleaned_root: str) -> DataFrame:
     spark = raw.sparkSession
     tagged = raw.withColumn("_month", utc_month("loaded_at"))
-    months = month_keys(raw)
-    done = set(V.committed_versions(spark, cleaned_root))
-    for i, month in enumerate(months):
-        if i in done:
+    last = V.latest_version(spark, cleaned_root)
+    for month in month_keys(raw):
+        i = month_number(month)
+        if last is not None and i < last:
             continue
         state = V.read_latest(spark, state_root, LESION_META, before=i)
         lines = tagged.where(F.col("_month") == month).drop("_month")

@@ -60,11 +60,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a path on a shared POSIX mount."""
+    """Strip a ``file:`` scheme so Python code can open a path on a shared POSIX mount.
+
+    Any other scheme is refused: Python would take ``hdfs://...`` for a folder on the local disk.
+    """
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is not on a mounted filesystem")
     return path
 
 

@@ -22,7 +22,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, path = _fs(spark, f"{root.rstrip('/')}/{COMMITTED}")
     if not fs.exists(path):
         return []
-    return sorted(int(st.getPath().getName()) for st in fs.listStatus(path))
+    # A stop while a marker is written leaves a temporary file beside the markers.
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(name) for name in names if name.isdigit())
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
