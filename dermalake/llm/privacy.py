@@ -26,7 +26,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[0-9][\x20().0-9-]{5,}[0-9]")
+NUMBER = re.compile(r"[0-9](?:(?:[\x20.-]|\)\x20?|\x20?\()?[0-9]){6,}")  # single separators, or a bracket
 NEIGHBOURS = 1.0  # log-potential of equal labels side by side
 REPEATS = 4.0  # and of equal labels on repeated or similar strings
 DOUBT = 3.0  # largest log-odds that a string's own look has against a label
@@ -71,7 +71,7 @@ def open_strings(text: str, base: list[Span]) -> list[tuple[int, int, str]]:
     taken = np.zeros(len(text) + 1, bool)
     for _, start, end in base:
         taken[start:end] = True
-    found = [(*m.span(), digits(m[0])[-7:]) for m in NUMBER.finditer(text) if len(digits(m[0])) >= 7]
+    found = [(*m.span(), digits(m[0])[-7:]) for m in NUMBER.finditer(text)]
     for name in {name_part(text[start:end]) for kind, start, end in base if kind == 0} - {""}:
         found += [(*m.span(), name) for m in re.finditer(rf"(?<![\w@.]){re.escape(name)}(?![\w@])", text)]
     free = []
