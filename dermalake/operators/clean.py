@@ -41,8 +41,8 @@ def dedup_by_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFra
     return kept.select(*[F.col("_row." + c).alias(c) if c not in keys else F.col(c) for c in df.columns])
 
 
-def dedup_metadata(raw: DataFrame) -> DataFrame:
-    return dedup_by_key(raw, [KEY], DEDUP_ORDER)
+def dedup_metadata(raw: DataFrame, order_by: list[str] = DEDUP_ORDER) -> DataFrame:
+    return dedup_by_key(raw, [KEY], order_by)
 
 
 def require_values(df: DataFrame, not_null=("image_id", "dx"), not_empty=("image_id",)) -> DataFrame:
@@ -175,14 +175,14 @@ def apply_cleaning(raw: DataFrame, model: CleaningModel) -> DataFrame:
     return encode(filled, model.dictionaries, strict=True)
 
 
-def class_labels(raw: DataFrame) -> DataFrame:
-    """``(image_id, dx, dx_label)`` of the cleaned table, without the other cleaning steps.
+def class_labels(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``(image_id, dx, *extra, dx_label)`` of the cleaned table, without the other cleaning steps.
 
     Codes depend only on the de-duplicated, validated diagnoses, so the lines are pruned to the five
     columns that decide them before the shuffle, and no fill value is computed.
     """
-    narrow = raw.select(KEY, "dx", *DEDUP_ORDER)
-    kept = require_values(dedup_by_key(narrow, [KEY], DEDUP_ORDER)).select(KEY, "dx")
+    narrow = raw.select(KEY, "dx", *extra, *DEDUP_ORDER)
+    kept = require_values(dedup_by_key(narrow, [KEY], DEDUP_ORDER)).select(KEY, "dx", *extra)
     dictionary = broadcast_checked(fit_dictionaries(kept, ["dx"]))
     return apply_dictionary(kept, dictionary, "dx", "dx_label")
 

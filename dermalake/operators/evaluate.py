@@ -32,12 +32,14 @@ def _valid(k: Column) -> Column:
     )
 
 
-def scored_rows(predictions: DataFrame, classes: DataFrame | None = None, keep_probability: bool = True) -> DataFrame:
+def scored_rows(predictions: DataFrame, classes: DataFrame | None = None, keep_probability: bool = True,
+                extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows used for evaluation: valid rows, once per ``pred_id``, with ``k``, ``predicted``,
     ``top_probability`` and ``p_true`` (the true class's probability).
 
     Derived columns are computed before the de-duplicating shuffle, and the probability vector is
     dropped first unless ``keep_probability`` (only the ROC histogram and one-hot targets need it).
+    ``extra`` names further columns to carry along.
     """
     classes = classes if classes is not None else run_classes(predictions)
     rows = predictions.join(broadcast_checked(classes), "run_id").where(_valid(F.col("k")))
@@ -48,7 +50,7 @@ def scored_rows(predictions: DataFrame, classes: DataFrame | None = None, keep_p
             "p_true": element_at0("probability", F.col("label")),
         }
     )
-    cols = ["pred_id", "run_id", "label", "k", "predicted", "top_probability", "p_true"]
+    cols = ["pred_id", "run_id", "label", "k", "predicted", "top_probability", "p_true", *extra]
     if keep_probability:
         cols.append("probability")
     return rows.select(*cols).dropDuplicates(["pred_id"])

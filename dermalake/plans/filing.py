@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dermalake.functions import paths
 from dermalake.functions.ranking import broadcast_checked
 from dermalake.operators import clean as C
 from dermalake.operators import files as FL
 from dermalake.operators import upload as U
 from dermalake.operators.images import spread
 from dermalake.plans.cleaning import CLEANED_METADATA_SQL
-from dermalake.session import scratch_path
+from dermalake.session import scratch_path, shared_dir
 from dermalake.sources import objects as OBJ
 from dermalake.sources.tables import read_table
 
@@ -120,6 +121,62 @@ def write_labelled_files(spark: SparkSession, root: str) -> DataFrame:
     return store_labelled_table(with_content, scratch_path(spark, "labelled_images"))
 
 
+def raw_purge_check(spark: SparkSession, root: str) -> DataFrame:
+    """Which raw objects may be deleted: those whose own bytes are kept at their destination.
+
+    A shared destination holds the bytes of its smallest source path. Contents are read once and compared
+    by their SHA-256 digest; only digests take part in the joins. Nothing is deleted.
+    """
+    shared_dir(spark)
+    raw = store(spark, root).where(F.col("path").startswith("raw/"))
+    candidate = F.coalesce(FL.is_candidate(), F.lit(False))
+    files = raw.where(candidate).select(
+        "path", "size_bytes", paths.file_id("path").alias("image_id"), F.sha2("content", 256).alias("digest"))
+    code = F.col("dx_label").cast("int")
+    filed = files.join(labels(spark, root), "image_id", "left").select(
+        "path", "size_bytes", "digest",
+        F.when(code.isNotNull(), paths.destination_path(code, paths.base_name("path"))).alias("destination"),
+    ).checkpoint()
+    labelled = filed.where(F.col("destination").isNotNull())
+    held = labelled.groupBy("destination").agg(F.min_by("digest", "path").alias("held"))
+    same = F.col("digest").eqNullSafe(F.col("held"))
+    checked = labelled.join(held, "destination").select(
+        "path", "size_bytes", "destination", F.when(same, "kept").otherwise("overwritten").alias("verdict"))
+    nowhere = F.lit(None).cast("string").alias("destination")
+    orphans = filed.where(F.col("destination").isNull()).select("path", "size_bytes", nowhere, F.lit("orphan").alias("verdict"))
+    others = raw.where(~candidate).select(
+        "path", "size_bytes", nowhere, F.when(F.col("path").endswith("/"), "folder").otherwise("not_filed").alias("verdict"))
+    return checked.unionByName(orphans).unionByName(others)
+
+
+def lesion_safe_split(items: DataFrame) -> DataFrame:
+    """Add ``subset`` to filed images (``lesion``, ``dx_label``) so that no lesion is in both subsets.
+
+    A lesion belongs to the class that most of its images carry (ties: the lower code). Per class, the first
+    fifth of the lesions by name is validation, with all their images.
+    """
+    votes = items.groupBy("lesion", "dx_label").agg(F.count("*").alias("n"))
+    lesions = votes.groupBy("lesion").agg(F.max_by("dx_label", F.struct("n", -F.col("dx_label"))).alias("class"))
+    subsets = FL.stratified_split(lesions, "class", ["lesion"]).select("lesion", "subset")
+    return items.join(subsets, "lesion")
+
+
+def lesion_safe_training_set_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table of filed images, split so that validation holds no lesion seen in training."""
+    known = C.class_labels(read_table(spark, root, "lesion_meta"), extra=("lesion_id",))
+    files = FL.candidate_files(store(spark, root)).join(known, "image_id")
+    code = F.col("dx_label").cast("int")
+    # All sources of a destination share its file name, hence its metadata.
+    items = files.select(
+        paths.destination_path(code, F.col("base_name")).alias("destination"), "image_id",
+        F.coalesce("lesion_id", "image_id").alias("lesion"), "dx", code.alias("dx_label"),
+    ).distinct()
+    target = scratch_path(spark, "lesion_safe_training_set")
+    lesion_safe_split(items).select("destination", "image_id", "lesion", "dx", "dx_label", "subset").write.mode(
+        "overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def list_raw_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every object under the raw image prefix (markers and hidden names too), without bytes."""
     return FL.list_objects(store(spark, root), FL.RAW_IMAGE_PREFIX)
@@ -287,6 +344,29 @@ SELECT m.dx_name, m.dx_label, coalesce(r.records, 0) AS records, coalesce(f.file
 FROM mapping m LEFT JOIN records r USING (dx_label) LEFT JOIN files f USING (dx_label) LEFT JOIN items i USING (dx_label)
 """
 
+RAW_PURGE_CHECK_SQL = f"""
+WITH s AS (SELECT f.*, o.content FROM ({FILING_STATUS_SQL}) f JOIN store_objects o USING (path)),
+held AS (SELECT destination, arg_min(content, path) AS held FROM s WHERE status = 'labelled' GROUP BY destination)
+SELECT o.path, o.size_bytes, s.destination,
+       CASE WHEN s.status = 'orphan' THEN 'orphan' WHEN s.content = h.held THEN 'kept'
+            WHEN s.status = 'labelled' THEN 'overwritten' WHEN ends_with(o.path, '/') THEN 'folder'
+            ELSE 'not_filed' END AS verdict
+FROM store_objects o LEFT JOIN s USING (path) LEFT JOIN held h ON h.destination = s.destination
+WHERE starts_with(o.path, 'raw/')
+"""
+
+LESION_SAFE_SPLIT_SQL = f"""
+WITH items AS (SELECT DISTINCT f.destination, f.image_id, coalesce(m.lesion_id, f.image_id) AS lesion, f.dx, f.dx_label
+               FROM ({FILING_STATUS_SQL}) f JOIN ({CLEANED_METADATA_SQL}) m USING (image_id) WHERE f.status = 'labelled'),
+votes AS (SELECT lesion, dx_label, count(*) AS n FROM items GROUP BY ALL),
+lesions AS (SELECT lesion, dx_label AS c FROM votes
+            QUALIFY row_number() OVER (PARTITION BY lesion ORDER BY n DESC, dx_label) = 1),
+subsets AS (SELECT lesion, CASE WHEN row_number() OVER (PARTITION BY c ORDER BY lesion) - 1
+                                     < floor(CAST(0.2 AS DOUBLE) * count(*) OVER (PARTITION BY c))
+                                THEN 'validation' ELSE 'training' END AS subset FROM lesions)
+SELECT destination, image_id, lesion, dx, dx_label, subset FROM items JOIN subsets USING (lesion)
+"""
+
 CLASS_FOLDER_SCAN_SQL = """
 WITH f AS (
   SELECT path, substr(path, length('external/derm_set_b/') + 1) AS rel FROM store_objects

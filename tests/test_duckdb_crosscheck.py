@@ -2,7 +2,7 @@
 
 import pytest
 
-from dermalake.plans import cleaning, evaluation, filing, incremental, runs, training
+from dermalake.plans import cleaning, evaluation, filing, incremental, reviews, runs, training
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -61,6 +61,12 @@ CASES = [
     (runs.model_info, runs.MODEL_INFO_SQL),
     (runs.run_metric_drift, runs.RUN_METRIC_DRIFT_SQL),
     (training.feature_split, training.FEATURE_SPLIT_SQL),
+    (filing.raw_purge_check, filing.RAW_PURGE_CHECK_SQL),
+    (filing.lesion_safe_training_set_job, filing.LESION_SAFE_SPLIT_SQL),
+    (reviews.subgroup_performance, reviews.SUBGROUP_PERFORMANCE_SQL),
+    (reviews.lesion_level_predictions, reviews.LESION_LEVEL_PREDICTIONS_SQL),
+    (reviews.compare_with_current_run, reviews.COMPARISON_WITH_CURRENT_RUN_SQL),
+    (reviews.screening_thresholds, reviews.SCREENING_THRESHOLDS_SQL),
 ]
 
 
@@ -73,7 +79,9 @@ ODD_CASES = [c for c in CASES if c[0] in (
     cleaning.clean_metadata_job, cleaning.duplicate_conflicts, cleaning.quarantine_invalid_metadata,
     cleaning.cleaning_counts, filing.organize_images_job, filing.stratified_split, filing.class_file_counts,
     evaluation.confusion_matrix, evaluation.roc_auc, evaluation.evaluate_all_runs, evaluation.log_loss, evaluation.prediction_quality_checks, evaluation.decode_labels,
-    runs.run_inventory, runs.model_info,
+    runs.run_inventory, runs.model_info, filing.raw_purge_check, filing.lesion_safe_training_set_job,
+    reviews.subgroup_performance, reviews.lesion_level_predictions, reviews.compare_with_current_run,
+    reviews.screening_thresholds,
 )]
 
 
