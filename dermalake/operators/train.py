@@ -8,7 +8,7 @@ stays distributed; only the class names (K values) and fitted statistics are sma
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -162,4 +162,13 @@ def early_stopping(ts: TrainingSet, seed: int = 1, max_epochs: int = 15, patienc
             best, best_epoch, chosen = row["val_loss"], epoch, model
         if epoch - best_epoch >= patience:
             break
+    train.unpersist()
+    val.unpersist()
     return history, best_epoch, PipelineModel(stages=[scaler, chosen])
+
+
+def fit_until_best(ts: TrainingSet, seed: int = 1, patience: int = 2, hidden=HIDDEN_LAYERS) -> PipelineModel:
+    """Fit on the training rows only, for as long as the loss on a fifth of them, held out by hash, falls."""
+    held_out = F.pmod(F.xxhash64("image_id", F.lit(seed)), F.lit(5)) == 0
+    tuning = ts.training.withColumn("subset", F.when(held_out, "validation").otherwise("training"))
+    return early_stopping(replace(ts, items=tuning), seed, patience=patience, hidden=hidden)[2]

@@ -84,7 +84,7 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_run_id() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d-%H%M%S")
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d-%H%M%S-%f")
 
 
 def publish_run(spark: SparkSession, models_root: str, run_id: str, model: PipelineModel, metrics_json: str,
@@ -103,10 +103,11 @@ def publish_run(spark: SparkSession, models_root: str, run_id: str, model: Pipel
 def evaluate_validation(scored: DataFrame, run_id: str, class_names: list[str]):
     """Metrics of scored validation rows, through the same tables as stored predictions."""
     preds = scored.select(
-        F.xxhash64("image_id").alias("pred_id"), F.lit(run_id).alias("run_id"),
+        F.col("image_id").alias("pred_id"), F.lit(run_id).alias("run_id"),
         F.col("label").cast("int").alias("label"), "probability",
     )
-    s = E.scored_rows(preds, keep_probability=False).persist()
+    classes = scored.sparkSession.createDataFrame([(run_id, len(class_names))], "run_id string, k int")
+    s = E.scored_rows(preds, classes, keep_probability=False).persist()
     cells = E.confusion_cells(s).persist()
     per_class = E.per_class_metrics(cells).persist()
     doc = E.metrics_document(cells, per_class, class_names)
@@ -115,10 +116,16 @@ def evaluate_validation(scored: DataFrame, run_id: str, class_names: list[str]):
 
 def train_and_publish(spark: SparkSession, feature_rows: DataFrame, models_root: str, metadata: DataFrame | None,
                       hidden=(), seed: int = DEFAULT_SEED, run_id: str | None = None) -> DataFrame:
-    """Split, fit on training rows, score validation rows, evaluate, and publish the run."""
+    """Split, fit on training rows, score validation rows, evaluate, and publish the run.
+
+    A classifier with ``hidden`` layers stops early, by the loss on a held-out part of its training rows.
+    """
     run_id = run_id or new_run_id()
     ts = T.training_set(feature_rows)
-    model = T.fit(ts.training, ts.n_features, len(ts.class_names), hidden=hidden, seed=seed)
+    if hidden:
+        model = T.fit_until_best(ts, seed, hidden=hidden)
+    else:
+        model = T.fit(ts.training, ts.n_features, len(ts.class_names), hidden=(), seed=seed)
     scored = T.score(model, ts.validation, ts.class_names)
     s, cells, per_class, doc = evaluate_validation(scored, run_id, ts.class_names)
     metrics_json = E.metrics_file_json(doc).first()["json"]
