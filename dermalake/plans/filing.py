@@ -100,25 +100,26 @@ def resume_report(result: OrganizeResult) -> DataFrame:
     return n_sources.join(stored, "destination", "left")
 
 
-def store_labelled_table(labelled_with_content: DataFrame, path: str) -> DataFrame:
+def store_labelled_table(labelled: DataFrame, contents: DataFrame, target: str) -> DataFrame:
     """Store labelled images as rows of a table partitioned by class code; one status row per file.
 
-    The table write is one Spark job with a commit protocol (task retries and speculation never leave
-    duplicate rows); a file without content is reported as not written.
+    Each destination gets one row, with the bytes of its smallest source path; its other sources count as
+    written with it. The table write is one Spark job with a commit protocol (task retries and speculation
+    never leave duplicate rows); a destination without content is reported as not written.
     """
-    rows = labelled_with_content.select("path", "destination", "dx_label", "content")
-    rows.where(F.col("content").isNotNull()).write.mode("overwrite").partitionBy("dx_label").parquet(path)
-    stored = rows.sparkSession.read.parquet(path).select("path", F.length("content").cast("long").alias("_len"))
-    return rows.select("path", "destination").join(stored, "path", "left").select(
-        "path", "destination", F.col("_len").isNotNull().alias("written"), F.col("_len").alias("size_bytes")
-    )
+    winners = FL.destination_winners(labelled).select("path", "destination", "dx_label")
+    rows = contents.select("path", "content").where(F.col("content").isNotNull()).join(winners, "path")
+    rows.write.mode("overwrite").partitionBy("dx_label").parquet(target)
+    stored = rows.sparkSession.read.parquet(target).select("destination", F.lit(True).alias("stored"))
+    written = F.coalesce("stored", F.lit(False))
+    return labelled.join(stored, "destination", "left").select(
+        "path", "destination", written.alias("written"), F.when(written, F.col("size_bytes")).alias("size_bytes"))
 
 
 def write_labelled_files(spark: SparkSession, root: str) -> DataFrame:
-    objects = store(spark, root)
-    labelled = FL.labelled_files(FL.file_status(FL.candidate_files(objects), labels(spark, root)))
-    with_content = labelled.select("path", "destination", "dx_label").join(objects.select("path", "content"), "path")
-    return store_labelled_table(with_content, scratch_path(spark, "labelled_images"))
+    """Every labelled image stored in a table by class, with one status row per file."""
+    labelled = FL.labelled_files(filing_status(spark, root))
+    return store_labelled_table(labelled, store(spark, root), scratch_path(spark, "labelled_images"))
 
 
 def raw_purge_check(spark: SparkSession, root: str) -> DataFrame:
@@ -189,9 +190,7 @@ def filter_image_files(spark: SparkSession, root: str) -> DataFrame:
 
 def file_id(spark: SparkSession, root: str) -> DataFrame:
     """Every object key with the id derived from its file name."""
-    from dermalake.functions.paths import file_id as file_id_expr
-
-    return store(spark, root).select("path", file_id_expr("path").alias("file_id"))
+    return store(spark, root).select("path", paths.file_id("path").alias("file_id"))
 
 
 def label_files(spark: SparkSession, root: str) -> DataFrame:
@@ -410,8 +409,9 @@ def upload_folders(listing: DataFrame, store_root: str, report_root: str) -> Dat
     ``listing`` has ``folder, rel_path, size_bytes``, ``source_path`` (the file's location on a mount
     every executor sees) and optionally ``folder_path`` (the upload folder's location there). Folders
     that do not exist are rejected before anything is copied. One source
-    per destination key is copied (the smallest folder and path); the manifest of stored objects keeps
-    each object's original file name. Failures are counted without stopping, and the run fails at the
+    per destination key is copied (the smallest folder and path). The manifest of stored objects keeps each
+    file's original name and, as ``stored_folder`` and ``stored_rel_path``, the file whose bytes are at its
+    key; keys that several folders share are logged. Failures are counted without stopping, and the run fails at the
     end if any file failed.
     """
     import os
@@ -432,11 +432,16 @@ def upload_folders(listing: DataFrame, store_root: str, report_root: str) -> Dat
     finally:
         OBJ.finish_store(staging)
     copies = spark.read.parquet(f"{report_root}/copies")
-    stored = manifest.join(copies.select(F.col("key").alias("dest_key"), "written"), "dest_key", "left").select(
+    sources = winners.select("dest_key", F.col("_w.folder").alias("stored_folder"), F.col("_w.rel_path").alias("stored_rel_path"))
+    stored = manifest.join(copies.select(F.col("key").alias("dest_key"), "written"), "dest_key", "left")
+    stored = stored.join(sources, "dest_key").select(
         "folder", "rel_path", "dest_key", F.coalesce(F.col("written"), F.lit(False)).alias("written"),
-        paths_base_name().alias("original_name"),
+        paths.base_name("rel_path").alias("original_name"), "stored_folder", "stored_rel_path",
     )
     stored.write.mode("overwrite").parquet(f"{report_root}/manifest")
+    elsewhere = spark.read.parquet(f"{report_root}/manifest").where("folder <> stored_folder").count()
+    if elsewhere:
+        LOG.warning("upload: %d file(s) share their key with a file of another folder, which was stored", elsewhere)
     report = U.upload_report(manifest, spark.read.parquet(f"{report_root}/manifest"))
     report.write.mode("overwrite").parquet(f"{report_root}/report")
     report = spark.read.parquet(f"{report_root}/report")
@@ -444,9 +449,3 @@ def upload_folders(listing: DataFrame, store_root: str, report_root: str) -> Dat
     if failed:
         raise RuntimeError(f"{failed} upload folder(s) had files that could not be stored; see {report_root}")
     return report
-
-
-def paths_base_name():
-    from dermalake.functions.paths import base_name
-
-    return base_name("rel_path")

@@ -156,3 +156,32 @@ def test_upload_rejects_missing_folders_and_fails_on_missing_files(spark, tmp_pa
     with pytest.raises(RuntimeError):
         upload_folders(spark.createDataFrame(missing_file, schema), str(tmp_path / "s3"), str(tmp_path / "r3"))
     assert (tmp_path / "s3" / "raw" / "img" / "a.jpg").read_bytes() == b"a"
+
+
+def test_a_key_shared_by_two_upload_folders_names_the_stored_file(spark, tmp_path):
+    from dermalake.plans.filing import upload_folders
+
+    rows = []
+    for folder in ("monday", "tuesday"):  # made-up upload folders with one file name in common
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text(folder)
+        rows.append((folder, "a.csv", 6, T0, str(tmp_path / folder / "a.csv")))
+    schema = "folder string, rel_path string, size_bytes bigint, modified_at timestamp, source_path string"
+    upload_folders(spark.createDataFrame(rows, schema), str(tmp_path / "s"), str(tmp_path / "r"))
+    manifest = spark.read.parquet(str(tmp_path / "r" / "manifest")).orderBy("folder").collect()
+    assert [(m["folder"], m["stored_folder"]) for m in manifest] == [("monday", "monday"), ("tuesday", "monday")]
+    assert (tmp_path / "s" / "raw" / "a.csv").read_text() == "monday"
+
+
+def test_labelled_table_keeps_one_source_per_destination(spark, tmp_path):
+    from dermalake.plans.filing import store_labelled_table
+
+    # Made-up files: two share a destination, one has no content.
+    files = [("a/x.png", "c/0/x.png", 0, "x.png", 1), ("b/x.png", "c/0/x.png", 0, "x.png", 2), ("a/y.png", "c/1/y.png", 1, "y.png", 3)]
+    labelled = spark.createDataFrame(files, "path string, destination string, dx_label int, base_name string, size_bytes bigint")
+    contents = spark.createDataFrame([("a/x.png", b"1"), ("b/x.png", b"22"), ("a/y.png", None)], "path string, content binary")
+    status = store_labelled_table(labelled, contents, str(tmp_path / "t")).orderBy("path").collect()
+    assert [(r["path"], r["written"], r["size_bytes"]) for r in status] == [
+        ("a/x.png", True, 1), ("a/y.png", False, None), ("b/x.png", True, 2)]
+    kept = spark.read.parquet(str(tmp_path / "t")).collect()
+    assert [(r["destination"], bytes(r["content"])) for r in kept] == [("c/0/x.png", b"1")]
