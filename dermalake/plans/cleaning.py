@@ -41,10 +41,12 @@ class CleaningOutputs:
 
 def check_output_folders(inputs: list[str], outputs: dict) -> None:
     """Refuse outputs nested inside an input or inside each other (sibling folders only)."""
-    norm = {k: v.rstrip("/") + "/" for k, v in outputs.items()}
+    def plain(path: str) -> str:  # file:/a, file:///a and /a are the same folder
+        return "/" + path.removeprefix("file:").strip("/") + "/" if path.startswith(("file:", "/")) else path.rstrip("/") + "/"
+
+    norm = {k: plain(v) for k, v in outputs.items()}
     for name, out in norm.items():
-        for src in inputs:
-            src = src.rstrip("/") + "/"
+        for src in map(plain, inputs):
             if out.startswith(src) or src.startswith(out):
                 raise ValueError(f"output {name} ({out}) overlaps input {src}")
         for other, o in norm.items():
@@ -52,9 +54,12 @@ def check_output_folders(inputs: list[str], outputs: dict) -> None:
                 raise ValueError(f"output {name} ({out}) overlaps output {other} ({o})")
 
 
-def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | None = None) -> CleaningOutputs:
+def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | None = None,
+                     order_by: list[str] = C.DEDUP_ORDER) -> CleaningOutputs:
     """Clean raw metadata lines and write the results as sibling folders under ``out_root``.
 
+    Of the lines with one image id, the first by ``order_by`` is kept. Further columns are passed through.
+
     Folders: ``cleaned`` (Parquet, replaced on rerun), ``cleaned_csv`` (one headered CSV file),
     ``label_mapping`` (one headered CSV file), ``quarantine`` (dropped lines with their reason).
     Line counts before and after cleaning are observed while the data is written, not by extra scans.
@@ -65,7 +70,7 @@ def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | Non
     check_output_folders(input_paths or [], folders)
     raw_obs = Observation("raw_lines")
     observed = raw.observe(raw_obs, F.count(F.lit(1)).alias("n"))
-    dedup = C.dedup_metadata(observed).persist()
+    dedup = C.dedup_metadata(observed, order_by).persist()
     cleaned, model = C.clean_deduplicated(dedup)
     cleaned.write.mode("overwrite").parquet(folders["cleaned"])
     written = cleaned.sparkSession.read.parquet(folders["cleaned"])
@@ -86,7 +91,18 @@ def run_cleaning_job(raw: DataFrame, out_root: str, input_paths: list[str] | Non
 
 def clean_metadata_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole cleaning job over ``lesion_meta``; returns the written cleaned table."""
-    return run_cleaning_job(raw_metadata(spark, root), scratch_path(spark, "clean_metadata_job")).cleaned
+    return run_cleaning_job(raw_metadata(spark, root), scratch_path(spark, "clean_metadata_job"), [root]).cleaned
+
+
+def clean_csv_files(spark: SparkSession, folder: str, out_root: str) -> CleaningOutputs:
+    """The cleaning job straight from the headered CSV files below ``folder``.
+
+    The files carry ``source_file`` and ``line_no`` themselves. Columns are matched by header name, in any
+    order, and columns that cleaning doesn't know are passed through.
+    """
+    lines, _ = csv_io.union_csv(spark, folder, csv_io.METADATA_TYPES | {"source_file": "string", "line_no": "int"},
+                                numbered=False)
+    return run_cleaning_job(lines, out_root, [folder], order_by=["source_file", "line_no"])
 
 
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
@@ -293,6 +309,12 @@ SELECT * EXCLUDE (rn) FROM (
   FROM lesion_meta) WHERE rn = 1
 """
 
+# The lines kept where files carry no load time.
+FIRST_LINES_BY_FILE_SQL = """
+SELECT * EXCLUDE (loaded_at) FROM lesion_meta
+QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY source_file, line_no) = 1
+"""
+
 # The cleaned table: dedup -> validate -> exact lower-median age fill -> 'unknown' fill -> codes.
 CLEANED_METADATA_SQL = f"""
 WITH dedup AS ({DEDUPLICATED_LINES_SQL}),
@@ -322,6 +344,9 @@ JOIN dict d3 ON d3.col = 'localization' AND d3.val = f.localization
 JOIN dict d4 ON d4.col = 'dx_type' AND d4.val = f.dx_type
 """
 
+CLEANED_CSV_FILES_SQL = CLEANED_METADATA_SQL.replace(DEDUPLICATED_LINES_SQL, FIRST_LINES_BY_FILE_SQL).replace(
+    "line_no, loaded_at", "line_no")
+
 REQUIRED_VALUES_SQL = """
 SELECT source_file, line_no, image_id, dx FROM lesion_meta
 WHERE image_id IS NOT NULL AND image_id <> '' AND dx IS NOT NULL
