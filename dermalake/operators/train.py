@@ -135,9 +135,10 @@ def validation_log_loss(scored: DataFrame, eps: float = 1e-7) -> DataFrame:
 
 
 def early_stopping(ts: TrainingSet, seed: int = 1, max_epochs: int = 15, patience: int = 5,
-                   iterations_per_epoch: int = 10, hidden=HIDDEN_LAYERS):
+                   iterations_per_epoch: int = 10, hidden=HIDDEN_LAYERS, least_gain: float = 0.0):
     """Train epoch by epoch (each epoch continues from the previous weights), score the validation
-    rows, keep the model with the lowest validation loss and stop ``patience`` epochs after it.
+    rows, keep the model with the lowest validation loss and stop ``patience`` epochs after it. A loss counts
+    as lower if it falls by more than the share ``least_gain``.
 
     Returns (history rows, chosen model). The scaler is fitted once on the training rows.
     """
@@ -158,7 +159,7 @@ def early_stopping(ts: TrainingSet, seed: int = 1, max_epochs: int = 15, patienc
         )
         row = validation_log_loss(scored).first()
         history.append((epoch, float(row["val_loss"]), float(row["val_accuracy"])))
-        if best is None or row["val_loss"] < best:
+        if best is None or row["val_loss"] < best * (1 - least_gain):
             best, best_epoch, chosen = row["val_loss"], epoch, model
         if epoch - best_epoch >= patience:
             break
@@ -167,8 +168,8 @@ def early_stopping(ts: TrainingSet, seed: int = 1, max_epochs: int = 15, patienc
     return history, best_epoch, PipelineModel(stages=[scaler, chosen])
 
 
-def fit_until_best(ts: TrainingSet, seed: int = 1, patience: int = 2, hidden=HIDDEN_LAYERS) -> PipelineModel:
-    """Fit on the training rows only, for as long as the loss on a fifth of them, held out by hash, falls."""
+def fit_until_best(ts: TrainingSet, seed: int = 1, hidden=HIDDEN_LAYERS, least_gain: float = 0.01) -> PipelineModel:
+    """Fit on the training rows only, until an epoch no longer lowers the loss on a held-out fifth of them by 1%."""
     held_out = F.pmod(F.xxhash64("image_id", F.lit(seed)), F.lit(5)) == 0
     tuning = ts.training.withColumn("subset", F.when(held_out, "validation").otherwise("training"))
-    return early_stopping(replace(ts, items=tuning), seed, patience=patience, hidden=hidden)[2]
+    return early_stopping(replace(ts, items=tuning), seed, patience=1, hidden=hidden, least_gain=least_gain)[2]
