@@ -114,13 +114,16 @@ class TrainingSet:
 
 
 def training_set(features: DataFrame, fraction: float = VALIDATION_FRACTION) -> TrainingSet:
-    items = feature_items(qualifying_features(features))
-    split = split_items(items, fraction)
-    classes = class_table(items).persist()
+    return labelled_set(split_items(feature_items(qualifying_features(features)), fraction))
+
+
+def labelled_set(split: DataFrame) -> TrainingSet:
+    """Code the classes of split items (``image_id, dx, features, subset``) and keep them ready for fitting."""
+    classes = class_table(split).persist()
     names = [r["dx"] for r in classes.orderBy("label").collect()]
     # MLlib's optimizers run one task per partition per iteration; spread the (narrow) training rows
     # over the cluster's cores, since upstream shuffles of small tables are merged into few partitions.
-    cores = features.sparkSession.sparkContext.defaultParallelism
+    cores = split.sparkSession.sparkContext.defaultParallelism
     labelled = with_labels(split, classes).repartition(cores).persist()
     first = labelled.select(F.size("features").alias("n")).first()
     return TrainingSet(labelled, names, int(first["n"]) if first else 0)

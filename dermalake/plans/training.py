@@ -126,6 +126,12 @@ def train_and_publish(spark: SparkSession, feature_rows: DataFrame, models_root:
         model = T.fit_until_best(ts, seed, hidden=hidden)
     else:
         model = T.fit(ts.training, ts.n_features, len(ts.class_names), hidden=(), seed=seed)
+    return evaluate_and_publish(spark, ts, model, models_root, run_id, metadata)
+
+
+def evaluate_and_publish(spark: SparkSession, ts: T.TrainingSet, model: PipelineModel, models_root: str, run_id: str,
+                         metadata: DataFrame | None) -> DataFrame:
+    """Score the validation rows, publish the run with its metrics, and return one row of headline figures."""
     scored = T.score(model, ts.validation, ts.class_names)
     s, cells, per_class, doc = evaluate_validation(scored, run_id, ts.class_names)
     metrics_json = E.metrics_file_json(doc).first()["json"]
