@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermalake.llm.text import read_documents, stored, with_value
+from dermalake.llm.text import read_documents, with_value
+from dermalake.sources.tables import stored
 
 SHINGLE = 5  # words
 CONTAINMENT = 0.8  # share of an item's shingles that a document must hold

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dermalake.llm.text import read_documents, stored, words
+from dermalake.llm.text import read_documents, words
+from dermalake.sources.tables import stored
 
 WEIGHTS = (5, 2, 1)  # by order of the sources' names, repeating
 MAX_REPEATS = 3

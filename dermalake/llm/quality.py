@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermalake.llm.text import NOT_WORD, WORD, read_documents, stored, with_value, words
+from dermalake.llm.text import NOT_WORD, WORD, read_documents, with_value, words
+from dermalake.sources.tables import stored
 
 LINE_LIMIT = 200  # distinct documents of one host that may share a line
 LEAST_LEFT = 0.5  # share of a document's characters that must remain

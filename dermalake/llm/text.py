@@ -1,4 +1,4 @@
-"""Column expressions and small storage helpers shared by the text operators."""
+"""Column expressions shared by the text operators."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermalake.session import scratch_path
-
 # A word is a run of anything but blank, tab, line feed, vertical tab, form feed and carriage return.
 # ``bytes.split()`` in Python splits on exactly these six characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,15 +25,3 @@ def words(text: Column) -> Column:
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the cluster's shared folder and read it back.
-
-    This cuts the lineage, survives lost executors, and gives the planner the true size of the table, so
-    that Spark itself decides between a broadcast and a shuffle join.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
