@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. People also write the same
 number without its prefix, or only the name part of an address. Such strings are nodes of a graph, beside
 the pattern matches: neighbours in the text are linked, and so are distant strings that repeat or resemble
-each other. Linked nodes prefer equal labels, and loopy message passing carries a label from the clear
-mention to the others in the same document.
+each other: each to a clear mention where there is one, so that its label reaches all of them alike. Linked
+nodes prefer equal labels, and loopy message passing finds the labels of a document together.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ NUMBER = re.compile(r"[0-9](?:(?:[\x20.-]|\)\x20?|\x20?\()?[0-9]){6,}")  # singl
 NEIGHBOURS = 1.0  # log-potential of equal labels side by side
 REPEATS = 4.0  # and of equal labels on repeated or similar strings
 DOUBT = 3.0  # largest log-odds that a string's own look has against a label
-ROUNDS = 10
+CERTAIN = 1e9  # log-potential of a pattern's own label, above all that any number of repeats can send
+SETTLED = 1e-4  # largest change of a message in the last round
+ROUNDS = 2000  # only messages that swing in a loop without end take so many
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -142,7 +144,10 @@ def best_labels(own: np.ndarray, links: np.ndarray, strength: np.ndarray) -> np.
         sent = belief[a] - messages[reverse]
         sent = np.exp(sent - sent.max(1, keepdims=True))
         new = np.log(sent.sum(1, keepdims=True) + gain * sent)
-        messages = 0.5 * messages + 0.5 * (new - new.mean(1, keepdims=True))
+        change = 0.5 * (new - new.mean(1, keepdims=True) - messages)
+        messages += change
+        if np.abs(change).max() < SETTLED:
+            break
     belief = own.copy()
     np.add.at(belief, b, messages)
     return belief.argmax(1)
@@ -154,14 +159,17 @@ def linked_spans(text: str, base: list[Span], table: np.ndarray) -> list[Span]:
     if not free:
         return []
     nodes = sorted([(s, e, key_of(k, text[s:e]), k) for k, s, e in base] + [(s, e, key, -1) for s, e, key in free])
-    own = np.array([table[look(text[s:e])] if k < 0 else np.eye(len(KINDS) + 1)[k + 1] * 50 for s, e, _, k in nodes])
+    own = np.array([table[look(text[s:e])] if k < 0 else np.eye(len(KINDS) + 1)[k + 1] * CERTAIN for s, e, _, k in nodes])
     links, strength, last = [], [], {}
-    for i, (start, _, key, _) in enumerate(nodes):
+    clear = {key: i for i, (_, _, key, kind) in reversed([*enumerate(nodes)]) if kind >= 0}  # first clear mention
+    for i, (start, _, key, kind) in enumerate(nodes):
         if i and start - nodes[i - 1][1] <= 2:
             links.append((i - 1, i))
             strength.append(NEIGHBOURS)
-        if key and key in last:  # to the one before, so many repeats need few links
-            links.append((last[key], i))
+        if kind >= 0:
+            clear[key] = i
+        elif (like := clear.get(key, last.get(key))) is not None:  # one link each, so many repeats need few
+            links.append((like, i))
             strength.append(REPEATS)
         last[key] = i
     labels = best_labels(own, np.array(links).reshape(-1, 2), np.array(strength)) if links else own.argmax(1)

@@ -100,6 +100,17 @@ def test_personal_data_patterns_and_repeats(documents):
     assert not rows[8]["spans"]
 
 
+@pytest.mark.parametrize("again", ["maria1985", "030 7654321"])
+def test_every_repeat_of_personal_data_is_found(documents, again):
+    # Invented personal data: one clear mention before, between or after its repeats.
+    clear = "maria1985@web.example and +49 (30) 765-4321"
+    texts = {n * 100 + at: " so ".join([again] * at + [clear] + [again] * (n - at)) for n in (1, 2, 5, 50) for at in (0, 1, n)}
+    # Numbers of the same look that are no phone numbers
+    rows = privacy.find_personal_data(documents(texts | {9999: " x ".join(f"{i:03} 5550000" for i in range(900))})).collect()
+    added = {r["doc_id"]: len(r["spans"]) - len(r["base"]) for r in rows}
+    assert added == {k: k // 100 for k in texts} | {9999: 0}
+
+
 def test_benchmark_items_inside_documents(spark, documents):
     items = [(1, prose(50, 20)), (2, prose(51, 60)), (3, None), (4, "Two words"), (5, prose(50, 20)), (6, "")]
     partly = " ".join(prose(51, 60).split()[:52])
