@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed; for each host (the ``source`` column) the operator counts in how many
 distinct documents a line stands. Exact copies of a document count once, so a much-copied article is not
-taken for boilerplate. Lines above the limit are removed, and a document that loses most of its text to
-that is rejected.
+taken for boilerplate. Lines that a certain share of the host's distinct documents hold are removed, by the
+same rule for small and large hosts, and a document that loses most of its text to that is rejected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from dermalake.llm.text import NOT_WORD, WORD, read_documents, with_value, words
 from dermalake.sources.tables import stored
 
-LINE_LIMIT = 200  # distinct documents of one host that may share a line
+LINE_SHARE = 0.01  # of a host's distinct documents; a line that so many hold is boilerplate
+LINE_LIMIT = 5  # distinct documents that may share a line on any host, as few say little about a small one
 LEAST_LEFT = 0.5  # share of a document's characters that must remain
 WINDOW = 3  # words
 POSITION_BITS = 30  # a text has at most 2 ** 31 bytes, and so at most 2 ** 30 words
@@ -84,10 +85,13 @@ def measured(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
     )
 
 
-def frequent_lines(profile: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """Lines (host, line) that stand in more than ``limit`` distinct documents of the host."""
+def frequent_lines(profile: DataFrame, limit: int = LINE_LIMIT, share: float = LINE_SHARE) -> DataFrame:
+    """Lines (host, line) in more than ``limit`` distinct documents of the host and at least ``share`` of them."""
     once = profile.select("host", "text_id", F.explode("lines.line").alias("line")).distinct()
-    return once.groupBy("host", "line").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > limit)
+    common = once.groupBy("host", "line").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > limit)
+    hosts = profile.select(F.col("host").alias("_host"), "text_id").distinct().groupBy("_host").agg(F.count("*").alias("all_docs"))
+    return (common.join(hosts, F.col("host").eqNullSafe(F.col("_host")))
+            .where(F.col("n_docs") >= share * F.col("all_docs")).select("host", "line", "n_docs"))
 
 
 def shared_lines(profile: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -111,14 +115,14 @@ def joined_by_text(rows: DataFrame, shared: DataFrame, host: str, text_id: str)
 
 def apply_quality_rules(
     docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-    limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT,
+    limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT, share: float = LINE_SHARE,
 ) -> DataFrame:
     """One row per document: key, measures, ``base_failed``, ``kept``, and ``n_removed_chars`` in frequent lines.
 
     Null texts count as empty and fail; documents without a host share one host of their own.
     """
     profile = stored(measured(docs, key, text, host), "quality-profile")
-    frequent = stored(frequent_lines(profile, limit), "frequent-lines")
+    frequent = stored(frequent_lines(profile, limit, share), "frequent-lines")
     removed = stored(shared_lines(profile, frequent).drop("removed_lines"), "removed-chars")
     n, repeats = F.col("n_words"), F.col("n_repeat_words")
     removed_chars = F.coalesce(F.col("n_removed_chars"), F.lit(0)).cast("long")
@@ -131,12 +135,12 @@ def apply_quality_rules(
 
 
 def without_frequent_lines(
-    docs: DataFrame, text: str = "text", host: str = "source", limit: int = LINE_LIMIT
+    docs: DataFrame, text: str = "text", host: str = "source", limit: int = LINE_LIMIT, share: float = LINE_SHARE
 ) -> DataFrame:
-    """``docs`` with the lines above the limit cut out of each text; all rows and other columns stay."""
+    """``docs`` with the frequent lines of their host cut out of each text; all rows and other columns stay."""
     lines = F.transform(text_lines(F.col(text)), lambda x: F.struct(line_hash(x).alias("line"), F.lit(0).alias("chars")))
     profile = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("text_id"), lines.alias("lines"))
-    shared = stored(shared_lines(profile, frequent_lines(profile, limit)), "shared-lines")
+    shared = stored(shared_lines(profile, frequent_lines(profile, limit, share)), "shared-lines")
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("_by"), F.xxhash64(text).alias("_id"))
     keep = F.filter(F.split(F.col(f"row.{text}"), "\n", -1),
                     lambda line: ~F.array_contains("removed_lines", line_hash(line)))

@@ -43,6 +43,18 @@ def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(doc
     assert left[0] == prose(0, 150) and left[9] == prose(9, 10) and left[20] == texts[20]
 
 
+def test_lines_are_judged_by_their_share_of_the_host(documents):
+    # Invented hosts: two small ones and one without a name with a footer in every document, and a large one where few share it.
+    footer = prose(91, 80)
+    sizes = {"small": (8, 8), "other": (30, 30), None: (12, 12), "large": (900, 7)}
+    rows = [(f"{host} {i}", host, i < n) for host, (size, n) in sizes.items() for i in range(size)]
+    docs = documents([(k, prose(name, 60) + ("\n" + footer) * held, "en", host) for k, (name, host, held) in enumerate(rows)])
+    kept = {r["doc_id"]: (r["kept"], r["n_removed_chars"]) for r in quality.apply_quality_rules(docs).collect()}
+    assert kept == {k: (host == "large", 0 if host == "large" else len(footer)) for k, (_, host, _) in enumerate(rows)}
+    left = {r["doc_id"]: r["text"] for r in quality.without_frequent_lines(docs).collect()}
+    assert left == {k: prose(name, 60) + ("\n" + footer) * (held and host == "large") for k, (name, host, held) in enumerate(rows)}
+
+
 def test_fingerprints_and_groups(documents):
     rows = {r["doc_id"]: r for r in simhash.near_duplicate_groups(documents(TEXTS)).collect()}
     codes = {k: brute.fingerprint(t) for k, t in TEXTS.items()}
