@@ -1,7 +1,7 @@
 """Chat formatting with a small, sandboxed template language.
 
 A template is parsed to a tree, constants are folded, and the tree becomes Python closures that render a
-conversation and note which stretches a model is to learn to generate::
+conversation turn by turn and note which stretches a model is to learn to generate::
 
     {{ turn.role }}                                    a value, with control strings escaped
     {% for turn in turns %} ... {% endfor %}
@@ -10,26 +10,35 @@ conversation and note which stretches a model is to learn to generate::
 
 Expressions know names, fields, strings, numbers, ``==``, ``!=``, ``and``, ``or``, ``not`` and ``+``; nothing
 else can be called or reached from a template.
+
+A conversation may be longer than a row or a worker's memory can hold: its turns are read one by one in their
+order, and its text is written in numbered pieces.
 """
 
 from __future__ import annotations
 
 import ast
 import hashlib
+import pickle
 import re
-from collections.abc import Callable
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHAT_TEMPLATE = (
     "{% for turn in turns %}<|im_start|>{{ turn.role }}\n"
     "{% if turn.role == 'assistant' %}{% generation %}{{ turn.text }}{% endgeneration %}"
     "{% else %}{{ turn.text }}{% endif %}<|im_end|>\n{% endfor %}"
 )
+PIECE = 1_000_000  # characters after which a conversation's text goes on in another row
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -44,16 +53,47 @@ def unescape(value: str) -> str:
 
 @dataclass
 class Output:
-    """Rendered text so far, and the stretches (start, end) under the loss."""
+    """Text rendered since the last cut, and the stretches (start, end) of it under the loss."""
 
     parts: list[str] = field(default_factory=list)
     length: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
+    open: list[int] = field(default_factory=list)  # starts of stretches that go on
 
     def write(self, text: str) -> None:
         self.parts.append(text)
         self.length += len(text)
 
+    def cut(self) -> tuple[str, list[dict[str, int]]]:
+        """The text and its stretches so far; what follows counts from 0 again, and open stretches go on there."""
+        spans = self.spans + [(start, self.length) for start in self.open]
+        text = "".join(self.parts)
+        self.parts, self.length, self.spans, self.open = [], 0, [], [0] * len(self.open)
+        return text, [{"start": a, "end": b} for a, b in spans]
+
+
+class Turns:
+    """A conversation's turns, read as the template asks for them; kept in a temporary file if it may ask again."""
+
+    def __init__(self, turns: Iterator[dict], again: bool) -> None:
+        self.turns, self.file = turns, None
+        if again:
+            self.file = tempfile.SpooledTemporaryFile(PIECE)
+            for turn in turns:
+                pickle.dump(turn, self.file)
+            self.end = self.file.tell()
+
+    def __iter__(self) -> Iterator[dict]:
+        if not self.file:
+            yield from self.turns
+            return
+        at = 0
+        while at < self.end:
+            self.file.seek(at)
+            turn = pickle.load(self.file)
+            at = self.file.tell()
+            yield turn
+
 
 @dataclass
 class Constant:
@@ -162,26 +202,39 @@ def fold(blocks: list[Block]) -> list[Block]:
 
 def compiled(blocks: list[Block]) -> Callable[[dict, Output], None]:
     """A closure that renders the blocks with the names in scope."""
-    steps = [_step(block) for block in blocks]
+    render = stepwise(blocks)
 
     def run(scope: dict, out: Output) -> None:
+        for _ in render(scope, out):
+            pass
+
+    return run
+
+
+def stepwise(blocks: list[Block]) -> Callable[[dict, Output], Iterator[None]]:
+    """Like ``compiled``, but the closure pauses after each turn, when the output may be cut."""
+    steps = [_step(block) for block in blocks]
+
+    def run(scope: dict, out: Output) -> Iterator[None]:
         for step in steps:
-            step(scope, out)
+            yield from step(scope, out) or ()
 
     return run
 
 
-def _step(block: Block) -> Callable[[dict, Output], None]:
-    head, body, other = block.head, compiled(block.body), compiled(block.other)
+def _step(block: Block) -> Callable[[dict, Output], Iterator[None] | None]:
+    head, body, other = block.head, stepwise(block.body), stepwise(block.other)
 
-    def loop(scope: dict, out: Output) -> None:
+    def loop(scope: dict, out: Output) -> Iterator[None]:
         for item in head(scope):
-            body({**scope, block.name: item}, out)
+            yield from body({**scope, block.name: item}, out)
+            if isinstance(item, dict):
+                yield
 
-    def generation(scope: dict, out: Output) -> None:
-        start = out.length
-        body(scope, out)
-        out.spans.append((start, out.length))
+    def generation(scope: dict, out: Output) -> Iterator[None]:
+        out.open.append(out.length)
+        yield from body(scope, out)
+        out.spans.append((out.open.pop(), out.length))
 
     return {
         "text": lambda scope, out: out.write(head),
@@ -206,50 +259,98 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(many_lines(unescape(role)), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
+def by_conversation(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Iterator[tuple]]]:
+    """Each id with its rows, one after the other, from batches ordered by their first column, the id."""
+    rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    for _, mine in groupby(rows, lambda row: row[0] if row[0] == row[0] else "NaN"):
+        first = next(mine)
+        yield first[0], (row[1:] for part in ([first], mine) for row in part)
+
+
+def in_batches(rows: Iterable[tuple[int, tuple]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of the rows, each given with its size, of about ``PIECE`` characters."""
+    batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+    waiting, size = [], 0
+    for length, row in rows:
+        waiting.append(row)
+        size += length + 100  # and some for the other columns
+        if size >= PIECE:
+            yield batch(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield batch(waiting)
+
+
+def arranged(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """The rows with each conversation's together and in order."""
+    return rows.repartition(F.col(key)).sortWithinPartitions(key, *order)
+
+
+def per_conversation(rows: DataFrame, key: str, columns: str, use: Callable) -> DataFrame:
+    """Rows (key, *columns) that ``use(key, rows)`` makes of each conversation's arranged rows.
+
+    ``use`` yields each row with its size in characters.
+    """
+    schema = StructType([rows.schema[key], *StructType.fromDDL(columns)])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((row for k, mine in by_conversation(batches) for row in use(k, mine)), arrow)
+
+    return rows.mapInArrow(run, schema)
+
+
 def format_conversations(
     turns: DataFrame, template: str = CHAT_TEMPLATE, conversation: str = "conv_id", order: str = "turn",
-    role: str = "role", text: str = "text",
+    role: str = "role", text: str = "text", piece: int = PIECE,
 ) -> DataFrame:
-    """One row per conversation: its id, ``formatted`` text, and ``loss_spans`` (code points, end exclusive).
+    """Each conversation's id, ``piece``, ``formatted`` text, and ``loss_spans`` (code points, end exclusive).
 
+    A conversation is one row with piece 0, or, if it is longer than ``piece`` characters, several rows whose
+    texts follow each other. They are cut after a turn, and spans count from the start of their own row.
     Turns follow ``order``, nulls first, then role and text where it ties. Null roles and texts are empty;
     turns without a conversation id form one conversation.
     """
-    render = compiled(parse(template))
-
-    @F.pandas_udf("formatted string, loss_spans array<struct<start:int,end:int>>")
-    def rendered(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for names, said in zip(roles, texts):
-            out = Output()
-            render({"turns": [{"role": one_line(r), "text": t} for r, t in zip(names, said)]}, out)
-            rows.append(("".join(out.parts), [{"start": a, "end": b} for a, b in out.spans]))
-        return pd.DataFrame(rows, columns=["formatted", "loss_spans"])
+    render = stepwise(parse(template))
+    again = len(re.findall(r"\bturns\b", template)) > 1
+
+    def rendered(key: Any, rows: Iterator[tuple]) -> Iterator[tuple[int, tuple]]:
+        out, number = Output(), 0
+        said = Turns(({"role": one_line(r), "text": t} for _, r, t in rows), again)
+        for _ in render({"turns": said}, out):
+            if out.length >= piece:
+                yield out.length, (key, number, *out.cut())
+                number += 1
+        if out.parts or out.spans or not number:
+            yield out.length, (key, number, *out.cut())
 
     empty = lambda name: F.coalesce(F.col(name), F.lit(""))
-    turn = F.struct(F.col(order).alias("at"), empty(role).alias("role"), empty(text).alias("text"))
-    grouped = turns.groupBy(conversation).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    found = grouped.select(conversation, rendered("turns.role", "turns.text").alias("found"))
-    return found.select(conversation, "found.*")
+    rows = turns.select(conversation, F.col(order).alias("_at"), empty(role).alias("_role"), empty(text).alias("_text"))
+    columns = "piece int, formatted string, loss_spans array<struct<start:int,end:int>>"
+    return per_conversation(arranged(rows, conversation, "_at", "_role", "_text"), conversation, columns, rendered)
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and digests of what a reader gets back from formatted conversations.
+def conversation_digests(formatted: DataFrame, in_order: bool = False) -> DataFrame:
+    """Counts and digests of what a reader gets back from formatted conversations, one row for each.
 
     ``turns_sha256`` covers role, line break, text, line break of each turn; ``loss_sha256`` the text under
-    the loss.
+    the loss. ``in_order`` says that the pieces still lie as ``format_conversations`` returns them, which saves
+    moving them; after a shuffle or from a file they may not.
     """
 
-    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    def digests(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, marked in zip(texts, spans):
-            turns = read_turns(text)
-            loss = "".join(unescape(text[s["start"]:s["end"]]) for s in marked)
-            said = "".join(f"{r}\n{t}\n" for r, t in turns)
-            rows.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss),
-                         hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-
+    def digests(key: Any, pieces: Iterator[tuple]) -> Iterator[tuple[int, tuple]]:
+        n_turns, loss_chars, chars, said, learned = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+        for _, text, marked in pieces:
+            for role, words in read_turns(text):
+                n_turns += 1
+                said.update(f"{role}\n{words}\n".encode())
+            for span in marked:
+                loss = unescape(text[span["start"]:span["end"]])
+                loss_chars += len(loss)
+                learned.update(loss.encode())
+            chars += len(text)
+        yield 0, (key, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars)
+
+    columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     key = formatted.columns[0]
-    return formatted.select(key, digests("formatted", "loss_spans").alias("found")).select(key, "found.*")
+    return per_conversation(formatted if in_order else arranged(formatted, key, "piece"), key, columns, digests)

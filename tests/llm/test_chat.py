@@ -21,6 +21,31 @@ def test_conversations_read_back_exactly(spark):
     assert digests["n_turns"] == len(HOSTILE) and digests["formatted_chars"] == len(got[0]["formatted"])
 
 
+@pytest.mark.parametrize("key", [7, None])
+def test_long_conversations_come_in_pieces(spark, key):
+    # Made-up turns of one long conversation, and a short one
+    said = [("user" if i % 2 else "assistant", f"{i} " + HOSTILE[i % 8] * 5) for i in range(3000)]
+    rows = [(key, i, *turn) for i, turn in enumerate(said)] + [(1, 0, "user", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    whole, cut = chat.format_conversations(turns), chat.format_conversations(turns, piece=2000)
+    got = sorted((r for r in cut.collect() if r["conv_id"] == key), key=lambda r: r["piece"])
+    assert [r["piece"] for r in got] == list(range(len(got))) and max(len(r["formatted"]) for r in got) < 2300
+    assert [turn for r in got for turn in chat.read_turns(r["formatted"])] == said
+    loss = [chat.unescape(r["formatted"][s["start"]:s["end"]]) for r in got for s in r["loss_spans"]]
+    assert loss == [text for role, text in said if role == "assistant"]
+    found = (chat.conversation_digests(whole), chat.conversation_digests(cut, in_order=True), chat.conversation_digests(cut.repartition(7)))
+    digests = [sorted(map(str, x.collect())) for x in found]
+    assert digests[0] == digests[1] == digests[2] and len(digests[0]) == 2
+
+
+def test_templates_may_read_the_turns_twice_and_mark_all_of_them(spark):
+    template = "{% for a in turns %}{{ a.role }}{% endfor %}:{% generation %}{% for a in turns %}{{ a.text }}{% endfor %}{% endgeneration %}."
+    turns = spark.createDataFrame([(1, i, "r", str(i)) for i in range(10)], "conv_id long, turn long, role string, text string")
+    got = chat.format_conversations(turns, template, piece=4).orderBy("piece").collect()
+    assert len(got) > 3 and "".join(r["formatted"] for r in got) == "r" * 10 + ":0123456789."
+    assert "".join(r["formatted"][s["start"]:s["end"]] for r in got for s in r["loss_spans"]) == "0123456789"
+
+
 def test_constants_are_folded():
     tree = chat.parse("a{{ 'b' + 'c' }}{% if 'x' == 'x' %}d{% else %}{{ gone }}{% endif %}{% if not 1 %}e{% endif %}f")
     assert [(b.kind, b.head) for b in tree] == [("text", "abcdf")]
