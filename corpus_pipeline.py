@@ -17,8 +17,14 @@ LEAST_SCORE = 0.1  # below it, no language fits a text
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that look like none of the labelled languages."""
-    found = language.identify(language.train_on_folds(docs), F.col("text"))
+    """Drop documents without a letter and those that look like none of the labelled languages.
+
+    Where no language can be learned, as without any label, every document with a letter stays.
+    """
+    model = language.train_on_folds(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(model, F.col("text"))
     marked = docs.select(F.struct("*").alias("row"), found.alias("found"))
     known = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)
     return marked.where(known).select("row.*")

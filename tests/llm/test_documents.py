@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dermalake.llm import contamination, likelihood, language, mixing, privacy, quality, sharding, simhash, substrings
 from tests.llm import brute
 
@@ -195,6 +196,11 @@ def test_languages_of_held_out_texts(documents):
     assert language.train(documents([(1, "x", None, "s")])).predict(["x"])[0] == ["und"]
 
 
+def test_documents_stay_where_no_language_is_labelled(spark, documents):
+    docs = documents([(i, t, None, "s") for i, t in enumerate(["one", "два", "三", "12 - !", "", None])])
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_likelihood_prefers_texts_like_the_corpus(documents):
     docs = documents({i: prose(i, 50).replace("w", "qu") for i in range(40)} | {90: None, 91: "", 92: LONG * 60})
     model = likelihood.train(docs)
