@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
+from itertools import permutations
 
 import xxhash
 
@@ -97,3 +99,58 @@ def containment(text, item, width=5):
         return {tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
     wanted = shingles(item)
     return len(wanted & shingles(text)) / len(wanted) if wanted else 0.0
+
+
+def without_earlier_strings(texts, length=100):
+    """{key: text} -> {key: (bytes, bytes removed, gaps, digest of the rest)}; keys in order of age."""
+    seen, result = set(), {}
+    for key in sorted(texts):
+        data = (texts[key] or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            if data[i:i + length] in seen:
+                gone[i:i + length] = b"\1" * length
+            seen.add(data[i:i + length])
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        result[key] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+    return result
+
+
+def hard_negatives(rows, is_anchor, most=5):
+    """[(id, vector, label)] -> {(anchor, positive, rank, negative, positive score, negative score)}"""
+    fits = lambda v: v is not None and all(x is not None and math.isfinite(x) for x in v)
+    rows = [(k, [math.floor(256 * x) for x in v], y) for k, v, y in rows if k is not None and y is not None and fits(v)]
+    result = set()
+    for a, u, own in rows:
+        if is_anchor(a):
+            scored = sorted((-sum(x * y for x, y in zip(u, v)), k, y) for k, v, y in rows if k != a and len(v) == len(u))
+            for p, positive, _ in [s for s in scored if s[2] == own][:most]:
+                near = [s for s in scored if s[2] != own and 80 * -p <= 100 * -s[0] <= 100 * -p]
+                result |= {(a, positive, rank, k, -p, -s) for rank, (s, k, _) in enumerate(near[:most], 1)}
+    return result
+
+
+def audited_filters(rows):
+    """[(id, text, part, good, toxic)] -> {(part, order, step): counts}, by running all 120 orders."""
+    tests = {
+        "A": lambda k, t: len(words(t)) < 200, "B": lambda k, t: 100 * len(set(words(t))) < 50 * len(words(t)),
+        "C": lambda k, t: 100 * len(re.findall("[A-Z]", t)) > 2 * len(t), "D": lambda k, t: bool(re.search("[#$%&*|]", t)),
+        "E": lambda k, t: any(t == (other or "") and i < k for i, other, *_ in rows),
+    }
+    fails = [(part or "", {n for n, test in tests.items() if test(k, t or "")}, good, toxic) for k, t, part, good, toxic in rows]
+    result = {}
+    for part in {f[0] for f in fails}:
+        shares = Counter()
+        for order in permutations("ABCDE"):
+            left = [f for f in fails if f[0] == part]
+            for step, name in enumerate(order, 1):
+                gone = [f for f in left if name in f[1]]
+                left = [f for f in left if name not in f[1]]
+                failing = sum(name in f[1] for f in fails if f[0] == part)
+                only = sum(f[1] == {name} for f in fails if f[0] == part)
+                result[part, "".join(order), step] = [len(left), len(gone), failing - len(gone), only, sum(f[2] for f in gone), sum(f[3] for f in gone)]
+                shares[name] += len(gone)
+        for (p, order, step), counts in result.items():
+            if p == part:
+                counts.append(shares[order[step - 1]])
+    return {k: tuple(v) for k, v in result.items()}
