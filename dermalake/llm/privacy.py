@@ -26,6 +26,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+WORD_START, WORD_GOES_ON = re.compile(r"(?<![\w@.])[A-Za-z0-9]"), re.compile(r"[\w@]")
 NUMBER = re.compile(r"[0-9](?:(?:[\x20.-]|\)\x20?|\x20?\()?[0-9]){6,}")  # single separators, or a bracket
 NEIGHBOURS = 1.0  # log-potential of equal labels side by side
 REPEATS = 4.0  # and of equal labels on repeated or similar strings
@@ -63,7 +64,8 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """Matches by kind and start. Candidates that fail their check are dropped, not retried."""
     found = [(0, *span) for span in emails(text)]
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    small = lambda part: len(part) < 4 and int(part or 0) < 256
+    found += [(1, *m.span()) for m in IP.finditer(text) if all(small(p.lstrip("0")) for p in m[0].split("."))]
     found += [(2, *m.span()) for m in CARD.finditer(text) if 13 <= len(n := digits(m[0])) <= 19 and passes_luhn(n)]
     return found + [(3, *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
 
@@ -74,8 +76,12 @@ def open_strings(text: str, base: list[Span]) -> list[tuple[int, int, str]]:
     for _, start, end in base:
         taken[start:end] = True
     found = [(*m.span(), digits(m[0])[-7:]) for m in NUMBER.finditer(text)]
-    for name in {name_part(text[start:end]) for kind, start, end in base if kind == 0} - {""}:
-        found += [(*m.span(), name) for m in re.finditer(rf"(?<![\w@.]){re.escape(name)}(?![\w@])", text)]
+    names = {name_part(text[start:end]) for kind, start, end in base if kind == 0} - {""}
+    lengths = sorted({len(name) for name in names})
+    for m in WORD_START.finditer(text) if names else ():
+        for end in (m.start() + n for n in lengths):
+            if (name := text[m.start():end]) in names and not WORD_GOES_ON.match(text, end):
+                found.append((m.start(), end, name))
     free = []
     for start, end, key in sorted(found):
         if not taken[start:end].any():

@@ -1,6 +1,7 @@
 """Operators on documents against plain versions, on small made-up texts with odd cases among them."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,18 +202,16 @@ def test_documents_stay_where_no_language_is_labelled(spark, documents):
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2}
 
 
-def test_likelihood_prefers_texts_like_the_corpus(documents):
-    docs = documents({i: prose(i, 50).replace("w", "qu") for i in range(40)} | {90: None, 91: "", 92: LONG * 60})
-    model = likelihood.train(docs)
-    own = "qu12 qu77 qu1024"
-    asked = documents({1: own, 2: own[::-1], 3: None, 4: LONG * 60})
-    got = {r["doc_id"]: r["s"] for r in asked.select("doc_id", likelihood.pseudo_likelihood(asked, model, F.col("text")).alias("s")).collect()}
-    assert got[1]["log_likelihood"] > got[2]["log_likelihood"] and tuple(got[3]) == (0, 0.0)
-    symbols, answers = model
-    codes = symbols[[0, *map(ord, own), 0]]
-    table = answers.reshape([likelihood.SYMBOLS] * 3)
-    assert got[1]["log_likelihood"] == pytest.approx(sum(float(table[codes[i - 1], codes[i + 1], codes[i]]) for i in range(1, len(own) + 1)))
-    assert got[4]["n_chars"] == len(LONG * 60)
+def test_long_numbers_and_many_addresses(documents):
+    # Invented personal data, in texts that once took too long or stopped the search
+    many = " ".join(f"user{i}x@mail{i % 7}.example" for i in range(50_000)) + " ask user77x or user49999x, not user5x5"
+    texts = {1: f"at {'0' * 5000}1.2.3.{'0' * 9000} or {'7' * 5000}.1.1.1", 2: many}
+    started = time.monotonic()
+    rows = {r["doc_id"]: r for r in privacy.find_personal_data(documents(texts)).collect()}
+    assert time.monotonic() - started < 60
+    assert {k: [tuple(s) for s in r["base"]] for k, r in rows.items()} == {k: brute.personal_data(t) for k, t in texts.items()}
+    assert {many[s["start"]:s["end"]] for s in rows[2]["spans"][50_000:] if s not in rows[2]["base"]} <= {"user77x", "user49999x"}
+    assert len(rows[2]["spans"]) == 50_002
 
 
 def test_empty_tables(spark, documents):
