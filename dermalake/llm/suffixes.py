@@ -3,20 +3,22 @@
 Sorting the suffix at every byte would move each byte a hundred times. Instead, each string of 100 bytes is
 filed under one token inside it: the 24 bytes with the smallest hash. Equal strings pick the same token, and
 neighbouring strings mostly share theirs, so one row carries about forty of them: the suffix that starts with
-the token, and the bytes before it. Splitters sampled from the corpus cut the tokens into ranges, Spark sorts
-each range by suffix, and only strings under a token that occurs again are compared, by multikey quicksort:
-word by word, where only ties go on. What is left tied is equal, and all but the earliest are removed.
+the token, and the bytes before it. Hashes of the tokens tell which ones occur again; only their suffixes are
+sorted. Splitters sampled from the corpus cut them into ranges by token, Spark sorts each range, and strings
+under one token are compared by multikey quicksort: word by word, where only ties go on. What is left tied is
+equal, and all but the earliest are removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dermalake.llm.substrings import sliding
@@ -27,11 +29,13 @@ LENGTH = 100  # bytes of a string
 TOKEN = 24  # bytes, a multiple of 8
 BLOCK = 2**21  # bytes of text that are looked at together
 PLACES = np.uint64(2 * BLOCK - 1)  # low bits of a hash that hold its place instead
+TOGETHER = 16  # blocks whose copied rows leave them together
 ROWS = 50_000  # suffixes that are compared together
 LAST = 2**63 - 1  # stands for a missing key: such documents come last
 
-SUFFIXES = "bucket int, key long, text_id long, start long, stop long, before binary, suffix binary"
-REPEATS = "key long, text_id long, start long, stop long"
+TOKENS = "token long, text int, key long, text_id int, place long"
+SUFFIXES = "bucket int, key long, text_id int, start long, stop long, before binary, suffix binary"
+REPEATS = "key long, text_id int, start long, stop long"
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -88,11 +92,41 @@ def ranks(key: np.ndarray, text_id: np.ndarray) -> np.ndarray:
     return found
 
 
-def runs(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings (row, start) that follow each other, joined: row, first byte, byte after the last."""
-    new = np.flatnonzero(np.r_[True, (np.diff(start) != 1) | (np.diff(row) != 0)][:len(row)])
-    last = np.r_[new[1:], len(row)][:len(new)] - 1
-    return row[new], start[new], start[last] + LENGTH
+def copies(rows: list[bytes], order: np.ndarray) -> np.ndarray:
+    """Which rows equal one of lower ``order``."""
+    earliest: dict[bytes, int] = {}
+    for row, place in zip(rows, order.tolist()):
+        if place < earliest.get(row, LAST):
+            earliest[row] = place
+    return np.array([earliest[row] < place for row, place in zip(rows, order.tolist())], bool)
+
+
+def repeated_strings(rows: list[bytes], order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings in ``rows`` that also stand in one of lower ``order``, where ``order`` is that of a row's first string.
+
+    Returns the number of the row and the range of its strings for each run of them, and for each row whether
+    a string is left. Rows that repeat an earlier one as a whole needn't be taken apart.
+    """
+    left = ~copies(rows, order)
+    size = np.fromiter(map(len, rows), np.int64, len(rows)) - LENGTH + 1
+    some, whole = np.flatnonzero(left), np.flatnonzero(~left)
+    data, lengths = b"".join([rows[i] for i in some]), size[some] + LENGTH - 1
+    of, within = np.repeat(some, size[some]), ranges(np.zeros(len(some), np.int64), size[some])
+    later = later_copies(np.frombuffer(data, np.uint8), ranges(lengths.cumsum() - lengths, size[some]), order[of] + within)
+    if len(some):
+        left[some] = ~np.logical_and.reduceat(later, size[some].cumsum() - size[some])
+    new = np.flatnonzero(np.r_[True, (np.diff(within[later]) != 1) | (np.diff(of[later]) != 0)][:later.sum()])
+    last = np.r_[new[1:], later.sum()][:len(new)] - 1
+    row, start, stop = of[later][new], within[later][new], within[later][last] + 1
+    return np.r_[row, whole], np.r_[start, 0 * whole], np.r_[stop, size[whole]], left
+
+
+def spans(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of strings as ranges of bytes, those that follow each other in a text joined."""
+    by = np.lexsort((start, text))
+    text, start, stop = text[by], start[by], stop[by]
+    new = np.flatnonzero(np.r_[True, (start[1:] != stop[:-1]) | (np.diff(text) != 0)][:len(text)])
+    return text[new], start[new], stop[np.r_[new[1:], len(text)][:len(new)] - 1] + LENGTH - 1
 
 
 def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,44 +174,83 @@ def splitters(docs: DataFrame) -> np.ndarray:
     return np.unique(np.array(sorted(bytes(r["token"]) for r in found.collect())[::64], f"S{TOKEN}"))
 
 
+def token_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function over texts: hash and place of each token.
+
+    Those that a block holds twice need no counting, so a token that a third of all texts share doesn't load one
+    task: their rows have ``text`` in place of ``token``. One row without a place tells other blocks of them.
+    """
+    for batch in batches:
+        data, at = raw(batch.column("data"))
+        key, text_id = (batch.column(c).to_numpy() for c in ("key", "text_id"))
+        for low in range(int(at[0]), int(at[-1]), BLOCK):
+            _, hashes, _, _, place = filed_strings(data, at, low)
+            row = np.searchsorted(at, place + low, "right") - 1
+            token, one, name, n = np.unique(hashes[place].view(np.int64), return_index=True, return_inverse=True, return_counts=True)
+            again, told = n[name] > 1, one[n > 1]
+            row, place = np.r_[row, row[told]], np.r_[place + low - at[row], place[told]]
+            again, signal = np.r_[again, np.zeros(len(told), bool)], np.arange(len(row)) >= len(again)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[token[name], token[n > 1]], mask=again), pa.array(text_id[row], mask=~again), pa.array(key[row]),
+                 pa.array(text_id[row]), pa.array(place, mask=signal)], [c.split()[0] for c in TOKENS.split(", ")])
+
+
+def repeated_tokens(texts: DataFrame) -> DataFrame:
+    """Rows (key, text_id, places): where each text holds tokens that occur again anywhere."""
+    found = texts.mapInArrow(token_places, TOKENS)
+    often = F.count("*").over(Window.partitionBy("token", "text")) > 1
+    again = found.withColumn("again", often | F.isnull("token")).where("again and place is not null")
+    return again.groupBy("key", "text_id").agg(F.collect_list("place").alias("places"))
+
+
 def suffixes(cuts: np.ndarray):
-    """Task function over texts: suffixes to compare, and strings with an earlier copy in the same block.
+    """Task function over texts with ``places`` of tokens: suffixes to compare, and strings with an earlier copy
+    close by.
 
-    Strings that a block holds twice leave it once, so a passage that a third of all texts share is shuffled
-    once for each block. Rows of the second kind have no suffix.
+    Strings that a task finds twice leave it about once, so a passage that a third of all texts share is shuffled
+    once for each task. Rows of the second kind have no suffix.
     """
 
+    def files(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
+        """For each block: text, first string, string after the last and place of each suffix, and its bytes."""
+        places = batch.column("places")
+        wanted = np.sort(places.flatten().to_numpy() + np.repeat(at[:-1], places.value_lengths().to_numpy()))
+        for low in range(int(at[0]), int(at[-1]), BLOCK):
+            block, hashes, first, last, place = filed_strings(data, at, low)
+            shared = np.searchsorted(wanted, place + low, "right") > np.searchsorted(wanted, place + low)
+            first, stop, place = first[shared], last[shared] + 1, place[shared]
+            row = np.searchsorted(at, first + low, "right") - 1
+            text, start = block.tobytes(), first + low - at[row]
+            rows = [text[a:b] for a, b in zip(first.tolist(), (stop + LENGTH - 1).tolist())]
+            _, name, n = np.unique(hashes[place], return_inverse=True, return_counts=True)
+            again = np.flatnonzero(n[name] > 1)
+            copied, begin, end, stays = repeated_strings([rows[i] for i in again], (order[row] << 33 | start)[again])
+            gone = again[copied]
+            left = np.ones(len(first), bool)
+            left[again] = stays
+            yield (row[gone], start[gone] + begin, start[gone] + end), (
+                row[left], start[left], (start + stop - first)[left], (place - first)[left]), [rows[i] for i in np.flatnonzero(left)]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = raw(batch.column("data"))
             key, text_id = (batch.column(c).to_numpy() for c in ("key", "text_id"))
-            order = ranks(key, text_id)
-            for low in range(int(at[0]), int(at[-1]), BLOCK):
-                block, hashes, first, last, place = filed_strings(data, at, low)
-                if not len(first):
-                    continue
-                row = np.searchsorted(at, first + low, "right") - 1
-                _, name, n = np.unique(hashes[place], return_inverse=True, return_counts=True)
-                again = np.flatnonzero(n[name] > 1)
-                size = (last - first + 1)[again]
-                start, of = ranges(first[again], size), np.repeat(row[again], size)
-                within = start + low - at[of]
-                later = later_copies(block, start, order[of] << 33 | within)
-                left = np.ones(len(first), bool)
-                if len(again):
-                    left[again] = ~np.logical_and.reduceat(later, size.cumsum() - size)
-                gone, begin, end = runs(of[later], within[later])
-                row, first, last, place = row[left], first[left], last[left], place[left]
-                text = block.tobytes()
-                before = [text[a:b] for a, b in zip(first.tolist(), place.tolist())]
-                suffix = [text[a:b] for a, b in zip(place.tolist(), (last + LENGTH).tolist())]
+            order, found = ranks(key, text_id), files(batch, data, at, ranks(key, text_id))
+            while some := list(islice(found, TOGETHER)):
+                gone, (row, start, stop, place) = (
+                    [np.concatenate(column) for column in zip(*(part[i] for part in some))] for i in (0, 1))
+                rows = [string for part in some for string in part[2]]
+                late = copies(rows, order[row] << 33 | start)
+                gone, begin, end = spans(*(np.r_[a, b[late]] for a, b in zip(gone, (row, start, stop))))
+                kept = np.flatnonzero(~late)
+                row, place, rows = row[kept], place[kept].tolist(), [rows[i] for i in kept]
+                suffix = [string[at:] for string, at in zip(rows, place)]
                 bucket = np.searchsorted(cuts, np.array(suffix, f"S{TOKEN}"), "right")
-                begin, end = np.r_[first + low - at[row], begin], np.r_[last + 1 + low - at[row], end]
-                row, none = np.r_[row, gone], [None] * len(gone)
+                before, none, row = [string[:at] for string, at in zip(rows, place)], [None] * len(gone), np.r_[row, gone]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.r_[bucket, gone % (len(cuts) + 1)].astype(np.int32)), pa.array(key[row]), pa.array(text_id[row]),
-                     pa.array(begin), pa.array(end), pa.array(before + none, pa.binary()), pa.array(suffix + none, pa.binary())],
-                    [c.split()[0] for c in SUFFIXES.split(", ")])
+                     pa.array(np.r_[start[kept], begin]), pa.array(np.r_[stop[kept], end]), pa.array(before + none, pa.binary()),
+                     pa.array(suffix + none, pa.binary())], [c.split()[0] for c in SUFFIXES.split(", ")])
 
     return find
 
@@ -193,18 +266,16 @@ def compared(rows: pa.Table) -> tuple[pd.DataFrame, pa.Table]:
     again = np.flatnonzero(~(new & np.r_[new[1:], True]))
     some = rows.take(pa.array(again))
     strings = [a + b for a, b in zip(some["before"].to_pylist(), some["suffix"].to_pylist())]
-    size = np.array([len(s) - LENGTH + 1 for s in strings], np.int64)
-    lengths = size + LENGTH - 1
-    key, text_id, begin = (some[c].to_numpy() for c in ("key", "text_id", "start"))
-    of = np.repeat(np.arange(len(some)), size)
-    within = ranges(begin, size)
-    later = later_copies(np.frombuffer(b"".join(strings), np.uint8), ranges(lengths.cumsum() - lengths, size),
-                         ranks(key, text_id)[of] << 33 | within)
-    row, start, stop = runs(of[later], within[later])
+    key, text_id, start = (some[c].to_numpy() for c in ("key", "text_id", "start"))
+    text = ranks(key, text_id)
+    row, begin, end, stays = repeated_strings(strings, text << 33 | start)
     waits = np.arange(len(rows)) >= np.flatnonzero(new)[-1]
-    if len(again):
-        waits[again] &= ~np.logical_and.reduceat(later, size.cumsum() - size)
-    return pd.DataFrame({"key": key[row], "text_id": text_id[row], "start": start, "stop": stop}), rows.filter(pa.array(waits))
+    waits[again] &= stays
+    one = np.zeros(len(some) + 1, np.int64)
+    one[text] = np.arange(len(some))  # a row of each text
+    text, begin, end = spans(text[row], start[row] + begin, start[row] + end)
+    found = pd.DataFrame({"key": key[one[text]], "text_id": text_id[one[text]], "start": begin, "stop": end})
+    return found, rows.filter(pa.array(waits))
 
 
 def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,9 +318,10 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     Null texts are empty; documents without a key come after all others. Rows that repeat key and text are
     treated alike; different texts with one key are ordered by their hash.
     """
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("key"), F.xxhash64(text).alias("text_id"),
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("key"), F.hash(text).alias("text_id"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
-    found = texts.mapInArrow(suffixes(splitters(texts)), SUFFIXES)
+    some = texts.join(repeated_tokens(texts), ["key", "text_id"])
+    found = some.mapInArrow(suffixes(splitters(texts)), SUFFIXES)
     spans = found.repartition("bucket").sortWithinPartitions("suffix").mapInArrow(repeats, REPEATS)
     spans = spans.groupBy("key", "text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     rows = texts.join(spans, ["key", "text_id"], "left").select("key", "data", "spans")

@@ -38,14 +38,23 @@ def test_small_blocks_and_pieces(documents, texts, monkeypatch):
     want = brute.without_earlier_strings(texts)
     rows = sorted((k, i, (t or "").encode()) for i, (k, t) in enumerate(texts.items()))
     batch = lambda some: suffixes.pa.RecordBatch.from_arrays(
-        [suffixes.pa.array(c, t) for c, t in zip(zip(*some), ("int64", "int64", "binary"))], ["key", "text_id", "data"])
+        [suffixes.pa.array(c, t) for c, t in zip(zip(*some), ("int64", "int32", "binary"))], ["key", "text_id", "data"])
+    seen, places = brute.Counter(), {}
+    for row in suffixes.pa.Table.from_batches(list(suffixes.token_places(iter([batch(rows[::3]), batch(rows[1::3]), batch(rows[2::3])])))).to_pylist():
+        seen[row["token"]] += 1
+        places.setdefault(row["key"], []).append((row["token"], row["place"]))
+    again = {k: [p for token, p in found if p is not None and (token is None or seen[token] > 1)] for k, found in places.items()}
+    rows = [(*row, again.get(row[0], [])) for row in rows]
+    batch = lambda some: suffixes.pa.RecordBatch.from_arrays(
+        [suffixes.pa.array(c, t) for c, t in zip(zip(*some), ("int64", "int32", "binary", suffixes.pa.list_(suffixes.pa.int64())))],
+        ["key", "text_id", "data", "places"])
     table = suffixes.pa.Table.from_batches(list(suffixes.suffixes(cuts)(iter([batch(rows[::2]), batch(rows[1::2])]))))
     ordered = table.sort_by([("suffix", "ascending")])
     spans = {}
     for out in suffixes.repeats(iter(ordered.to_batches(max_chunksize=5))):
         for r in out.to_pylist():
             spans.setdefault(r["key"], []).append(r)
-    for key, _, data in rows:
+    for key, _, data, _ in rows:
         gone = {i for s in spans.get(key, []) for i in range(s["start"], s["stop"])}
         assert len(gone) == want[key][1]
 
