@@ -45,6 +45,7 @@ def filing_status(spark: SparkSession, root: str, cleaned: DataFrame | None = No
 class OrganizeResult:
     status: DataFrame      # one row per candidate
     copies: DataFrame      # one row per destination written
+    strays: DataFrame      # objects in the class folders that are no file's destination
     processed: int         # labelled files
     skipped: int           # orphan files
     failed: int            # destinations that could not be written
@@ -59,8 +60,14 @@ def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, rep
     source by key, so bytes never cross a shuffle; otherwise the winners' bytes are taken from the
     ``content`` column of ``objects`` with a key join (the key list is broadcast when its size allows).
     Writes are atomic and skip objects that already hold the right bytes, so the job can be rerun
-    after a stop; raw objects are only read.
+    after a stop; raw objects are only read. Both roots may be folders or object-store addresses; one of an
+    unknown kind is refused before any work.
+
+    Nothing is deleted: what else lies in the class folders is listed in ``report_root``/strays, for the owner
+    of the store to remove.
     """
+    for address in (store_root, raw_root or store_root):
+        OBJ.check_address(address)
     status = FL.file_status(FL.candidate_files(objects), cleaned)
     status.write.mode("overwrite").parquet(f"{report_root}/status")
     status = objects.sparkSession.read.parquet(f"{report_root}/status")
@@ -79,12 +86,18 @@ def organize_images(objects: DataFrame, cleaned: DataFrame, store_root: str, rep
     finally:
         OBJ.finish_store(staging)
     copies = objects.sparkSession.read.parquet(f"{report_root}/copies")
+    listed = OBJ.list_store(objects.sparkSession, store_root, FL.CLEANED_IMAGE_PREFIX)
+    strays = listed.join(copies.select("key"), "key", "left_anti")
+    strays.write.mode("overwrite").parquet(f"{report_root}/strays")
+    strays = objects.sparkSession.read.parquet(f"{report_root}/strays")
+    if n_strays := strays.count():
+        LOG.warning("filing: %d stray object(s) in the class folders, see %s/strays", n_strays, report_root)
     counts = status.groupBy("status").count().collect()
     by_status = {r["status"]: r["count"] for r in counts}
     failed = copies.where(~F.col("written")).count()
     LOG.info("filing: %d processed (labelled), %d skipped (orphan), %d destinations failed",
              by_status.get("labelled", 0), by_status.get("orphan", 0), failed)
-    return OrganizeResult(status, copies, by_status.get("labelled", 0), by_status.get("orphan", 0), failed)
+    return OrganizeResult(status, copies, strays, by_status.get("labelled", 0), by_status.get("orphan", 0), failed)
 
 
 def organize_images_job(spark: SparkSession, root: str) -> DataFrame:
@@ -419,6 +432,7 @@ def upload_folders(listing: DataFrame, store_root: str, report_root: str) -> Dat
     from dermalake.session import local_path
 
     spark = listing.sparkSession
+    OBJ.check_address(store_root)
     roots = listing.select("folder", "folder_path").distinct().collect() if "folder_path" in listing.columns else []
     missing = [r["folder"] for r in roots if not os.path.isdir(local_path(r["folder_path"]))]
     if missing:

@@ -41,11 +41,11 @@ def incremental_clean(raw: DataFrame, state_root: str, cleaned_root: str) -> Dat
         state = V.read_latest(spark, state_root, LESION_META, before=i)
         lines = tagged.where(F.col("_month") == month).drop("_month")
         V.commit_version(merge_lines(state, lines), state_root, i)
-        current = spark.read.parquet(V.version_path(state_root, i))
+        current = spark.read.parquet(V.version_path(spark, state_root, i))
         cleaned, _ = C.clean_deduplicated(current)
         V.commit_version(cleaned, cleaned_root, i)
     last = V.latest_version(spark, cleaned_root)
-    return spark.read.parquet(V.version_path(cleaned_root, last))
+    return spark.read.parquet(V.version_path(spark, cleaned_root, last))
 
 
 def incremental_clean_metadata(spark: SparkSession, root: str) -> DataFrame:

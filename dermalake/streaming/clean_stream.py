@@ -43,7 +43,7 @@ def start_clean_stream(stream: DataFrame, checkpoint: str, state_root: str, clea
         state = V.read_latest(spark, state_root, LESION_META, before=batch_id)
         merged = merge_lines(state, batch)
         V.commit_version(merged, state_root, batch_id)
-        current = spark.read.parquet(V.version_path(state_root, batch_id))
+        current = spark.read.parquet(V.version_path(spark, state_root, batch_id))
         cleaned, _ = C.clean_deduplicated(current)
         V.commit_version(cleaned, cleaned_root, batch_id)
 
@@ -56,4 +56,4 @@ def read_cleaned(spark: SparkSession, cleaned_root: str) -> DataFrame:
     v = V.latest_version(spark, cleaned_root)
     if v is None:
         raise ValueError(f"no committed version under {cleaned_root}")
-    return spark.read.parquet(V.version_path(cleaned_root, v))
+    return spark.read.parquet(V.version_path(spark, cleaned_root, v))

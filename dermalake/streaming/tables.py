@@ -1,23 +1,22 @@
 """Versioned tables for ``foreachBatch`` upserts.
 
-Each micro-batch writes a complete new version ``v=<batch id>`` of the table and then a commit marker;
-readers take the newest committed version. A batch that is replayed after a failure rewrites its own
-version folder, so the result is the same as a single successful run (idempotent per batch id).
+Each micro-batch writes a complete new version of the table into a folder of its own, and then a commit marker
+that names the folder; readers take the newest committed version. A batch that is replayed after a failure
+writes another folder and replaces the marker, so a committed version is never seen half-written, and the
+result is the same as after a single successful run (idempotent per batch id).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dermalake.sources.runs import _fs, write_text
+from dermalake.sources.runs import _fs, read_text, write_text
 
 COMMITTED = "_committed"
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, path = _fs(spark, f"{root.rstrip('/')}/{COMMITTED}")
     if not fs.exists(path):
@@ -32,14 +31,20 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return versions[-1] if versions else None
 
 
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{read_text(spark, f'{root.rstrip('/')}/{COMMITTED}/{version}')}"
+
+
 def read_latest(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     v = latest_version(spark, root, before)
     if v is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, v))
+    return spark.read.schema(schema).parquet(version_path(spark, root, v))
 
 
-def commit_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version`` and mark it committed (the marker is written last)."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
-    write_text(df.sparkSession, f"{root.rstrip('/')}/{COMMITTED}/{version}", "")
+def commit_version(df: DataFrame, root: str, version: int) -> DataFrame:
+    """Write ``df`` as version ``version``, mark it committed (the marker is written last) and read it back."""
+    folder = f"v={version:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{root.rstrip('/')}/{folder}")
+    write_text(df.sparkSession, f"{root.rstrip('/')}/{COMMITTED}/{version}", folder)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root.rstrip('/')}/{folder}")
