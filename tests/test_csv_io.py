@@ -58,6 +58,40 @@ def test_union_by_header_skips_unreadable(spark, tmp_path):
     assert len(skipped) == 1 and skipped[0].endswith("raw/broken.csv")
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_headers_are_read_as_csv(spark, tmp_path, numbered):
+    root = str(tmp_path / "in")
+    # Made-up files: a comma and quotes in a name, a byte order mark, blanks around names, a name that repeats, no header
+    write(f"{root}/a.csv", 'image_id,"size, ""mm""",age\nI1,"3,5",40\n')
+    write(f"{root}/b.csv", "\ufeffage, image_id \n50,I2\n")
+    write(f"{root}/c.csv", "image_id,age,age\nI3,1,2\n")
+    write(f"{root}/d.csv", "\n")
+    rows, skipped = csv_io.union_csv(spark, root, numbered=numbered)
+    assert sorted((r["image_id"], r["age"], r['size, "mm"']) for r in rows.collect()) == [
+        ("I1", 40.0, "3,5"), ("I2", 50.0, None), ("I3", 1.0, None)]
+    assert [s[-5:] for s in skipped] == ["d.csv"] and rows.where("`age.1` = '2'").count() == 1
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header(tmp_path):
+    path = str(tmp_path / "big.csv")
+    names = [f"column {i}\nof many" for i in range(300)]
+    write(path, ",".join(f'"{n}"' for n in names) + "\n" + "x,y\n" * 1000)
+    assert csv_io.header_of(path, size=100) == names
+    with open(path, "ab") as file:
+        file.write(b"\xff\xfe")  # made-up damage far behind the header
+    assert csv_io.header_of(path, size=100) == names
+
+
+def test_damage_inside_a_file_is_an_error(spark, tmp_path):
+    import gzip
+
+    (tmp_path / "in").mkdir()
+    data = gzip.compress("".join(f"I{i},{i * 7919 % 10007}\n" for i in range(200_000)).encode().replace(b"I0,0", b"image_id,age", 1))
+    (tmp_path / "in" / "cut.csv.gz").write_bytes(data[:len(data) // 2])  # made-up broken-off upload
+    with pytest.raises(Exception):
+        csv_io.union_csv(spark, str(tmp_path / "in"), glob="*.csv.gz")[0].count()
+
+
 def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(" a ", "", None, float("nan")), ("b", "x", "y", 1.5)], "a string, b string, c string, d double")
     csv_io.write_csv(df, str(tmp_path / "out"))
