@@ -96,11 +96,16 @@ def lower_median(df: DataFrame, column: str):
         .groupBy("v")
         .agg(F.count("*").alias("n"))
     )
+    return histogram_median(hist)
+
+
+def histogram_median(hist: DataFrame):
+    """Exact lower median of values ``v`` that occur ``n`` times each; ``None`` without values."""
     # Range-partition the histogram, total each partition (one number per partition reaches the driver),
     # and order only the partition that holds the middle rank.
-    shared_dir(df.sparkSession)
+    shared_dir(hist.sparkSession)
     parts = (
-        hist.repartitionByRange(shuffle_partitions(df.sparkSession), "v")
+        hist.repartitionByRange(shuffle_partitions(hist.sparkSession), "v")
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )

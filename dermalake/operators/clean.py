@@ -92,7 +92,11 @@ def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]))
         .alias("cv")
     ).select("cv.column", "cv.value")
-    counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("n"))
+    return ranked_codes(long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("n")))
+
+
+def ranked_codes(counts: DataFrame) -> DataFrame:
+    """``(column, value, code)`` from ``(column, value, n)``: the most frequent value of a column gets 0."""
     ranked = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
     return counts.withColumn("code", (F.row_number().over(ranked) - 1).cast("long")).select("column", "value", "code")
 

@@ -1,9 +1,9 @@
 """Month-by-month maintenance of the cleaned metadata table (upsert by image_id).
 
-Lines are processed in batches by calendar month (UTC) of ``loaded_at``. After each month the stored
-de-duplicated state and the cleaned table equal the cleaning job over every line loaded so far. Each
-month commits atomically (state and cleaned table first, then a marker). A later run merges the last
-committed month again, as lines may have been loaded in it since, and goes on from there.
+Lines are processed in batches by calendar month (UTC) of ``loaded_at``. After each month the cleaned table
+equals the cleaning job over every line loaded so far. A month commits atomically and rewrites only the buckets
+of its images. A later run merges the last committed month again, as lines may have been loaded in it since,
+and goes on from there.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dermalake.functions.times import utc_month
-from dermalake.operators import clean as C
 from dermalake.plans.cleaning import raw_metadata
 from dermalake.session import scratch_path
-from dermalake.sources.tables import LESION_META
 from dermalake.streaming import tables as V
-from dermalake.streaming.clean_stream import merge_lines
+from dermalake.streaming.cleaned_table import merge_lines, read_cleaned
 
 
 def month_keys(raw: DataFrame) -> list[str]:
@@ -38,14 +36,8 @@ def incremental_clean(raw: DataFrame, state_root: str, cleaned_root: str) -> Dat
         i = month_number(month)
         if last is not None and i < last:
             continue
-        state = V.read_latest(spark, state_root, LESION_META, before=i)
-        lines = tagged.where(F.col("_month") == month).drop("_month")
-        V.commit_version(merge_lines(state, lines), state_root, i)
-        current = spark.read.parquet(V.version_path(spark, state_root, i))
-        cleaned, _ = C.clean_deduplicated(current)
-        V.commit_version(cleaned, cleaned_root, i)
-    last = V.latest_version(spark, cleaned_root)
-    return spark.read.parquet(V.version_path(spark, cleaned_root, last))
+        merge_lines(tagged.where(F.col("_month") == month).drop("_month"), state_root, cleaned_root, i)
+    return read_cleaned(spark, cleaned_root)
 
 
 def incremental_clean_metadata(spark: SparkSession, root: str) -> DataFrame:

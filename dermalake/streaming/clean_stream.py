@@ -1,59 +1,24 @@
 """Keep the cleaned metadata table current while metadata lines stream in.
 
-The de-duplicated lines (one per image_id, the line cleaning keeps) are the job's state: each
-micro-batch is merged into it by taking, per id, the smallest line under the keep order, which is
-order-independent, so late lines that should win do win. The cleaned table is then refitted from the
-state (the fill median and codes are global, so they are recomputed) and written as a new version.
+Each micro-batch is merged into the lines that cleaning keeps by taking, per id, the smallest line under the
+keep order, which is order-independent, so late lines that should win do win.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dermalake.functions.ranking import broadcast_checked
+from dermalake.streaming.cleaned_table import merge_lines, read_cleaned
 
-from dermalake.operators import clean as C
-from dermalake.sources.tables import LESION_META
-from dermalake.streaming import tables as V
-
-
-def merge_lines(state: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Per image_id, the line cleaning keeps among the stored and the new lines (an upsert).
-
-    Only the new lines are shuffled: they are reduced to one line per id, the stored rows of those
-    ids are picked with a key join (the key set is broadcast after a size check; null ids match
-    null ids), merged with them, and every other stored row is carried over untouched.
-    """
-    new_best = C.dedup_metadata(new_lines.select(*state.columns)).persist()
-    keys = broadcast_checked(new_best.select(F.col(C.KEY).alias("_k")).distinct())
-    match = state[C.KEY].eqNullSafe(keys["_k"])
-    touched = state.join(keys, match, "left_semi")
-    untouched = state.join(keys, match, "left_anti")
-    merged = C.dedup_metadata(touched.unionByName(new_best))
-    return untouched.unionByName(merged)
+__all__ = ["read_cleaned", "start_clean_stream"]
 
 
 def start_clean_stream(stream: DataFrame, checkpoint: str, state_root: str, cleaned_root: str,
                        available_now: bool = True) -> StreamingQuery:
-    spark = stream.sparkSession
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = V.read_latest(spark, state_root, LESION_META, before=batch_id)
-        merged = merge_lines(state, batch)
-        V.commit_version(merged, state_root, batch_id)
-        current = spark.read.parquet(V.version_path(spark, state_root, batch_id))
-        cleaned, _ = C.clean_deduplicated(current)
-        V.commit_version(cleaned, cleaned_root, batch_id)
+        merge_lines(batch, state_root, cleaned_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_cleaned(spark: SparkSession, cleaned_root: str) -> DataFrame:
-    v = V.latest_version(spark, cleaned_root)
-    if v is None:
-        raise ValueError(f"no committed version under {cleaned_root}")
-    return spark.read.parquet(V.version_path(spark, cleaned_root, v))

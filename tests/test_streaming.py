@@ -67,3 +67,34 @@ def test_incremental_cleaning_resumes_after_a_stop(spark, sf0001, tmp_path):
     want, _ = C.clean_metadata(raw)
     cols = ["image_id", "source_file", "line_no", "dx_label", "sex_encoded", "localization_encoded", "dx_type_encoded"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_a_small_batch_rewrites_few_buckets(spark, sf0001, tmp_path):
+    from dermalake.plans.cleaning import raw_metadata
+    from dermalake.streaming import cleaned_table as T
+
+    raw = raw_metadata(spark, sf0001).where(F.col("image_id").isNotNull())
+    state, root = str(tmp_path / "state"), str(tmp_path / "cleaned")
+    some = raw.where(F.col("image_id") != "").orderBy(F.desc("loaded_at"), "source_file", "line_no").limit(2).persist()
+    assert len(T.merge_lines(raw.join(some, ["source_file", "line_no"], "left_anti"), state, root, 1)) == T.BUCKETS
+    before = T.buckets(spark, root)
+    touched = T.merge_lines(some, state, root, 2)
+    after = T.buckets(spark, root)
+    assert 1 <= len(touched) <= 2 and {b for b in after if after[b] != before[b]} == set(touched)
+    got, (want, _) = T.read_cleaned(spark, root), C.clean_metadata(raw)
+    assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    T.merge_lines(some.limit(0), state, root, 3)
+    assert T.buckets(spark, root) == after
+
+
+def test_a_replayed_batch_starts_from_the_version_before(spark, tmp_path):
+    from dermalake.streaming import cleaned_table as T
+
+    # made-up metadata lines for the test
+    line = lambda k, dx, no: ("L", k, dx, "h", 30.0, "m", "b", "raw/a.csv", no, T0)
+    batch = lambda *rows: spark.createDataFrame(list(rows), LESION_META)
+    state, root = str(tmp_path / "state"), str(tmp_path / "cleaned")
+    T.merge_lines(batch(line("I1", "nv", 2)), state, root, 0)
+    T.merge_lines(batch(line("I2", "mel", 3)), state, root, 1)
+    T.merge_lines(batch(line("I3", "mel", 4)), state, root, 1)
+    assert {r["image_id"] for r in T.read_cleaned(spark, root).collect()} == {"I1", "I3"}
