@@ -126,14 +126,17 @@ def stratified_split(items: DataFrame, label_col: str, order_cols: list[str],
                      fraction: float = VALIDATION_FRACTION) -> DataFrame:
     """Per class, the first ``floor(fraction * n)`` items under ``order_cols`` are 'validation'.
 
-    The product is taken in double. ``order_cols`` must order the items of a class totally. Ranks come
-    from range partitioning, so a class holding most of the items is ranked by many tasks.
+    The product is taken in double. ``order_cols`` must order the items of a class totally. Only classes and
+    order columns are ranked, by range partitioning, so a class holding most of the items is ranked by many
+    tasks. That gives each class its first training item, with which all items are compared where they are.
     """
-    ranked = rank_within_groups(items, [label_col], order_cols, rank_col="_rank", size_col="_n")
+    ranked = rank_within_groups(items.select(label_col, *order_cols), [label_col], order_cols, rank_col="_rank", size_col="_n")
     cut = F.floor(F.lit(float(fraction)) * F.col("_n").cast("double"))
-    return ranked.withColumn(
-        "subset", F.when(F.col("_rank") < cut, F.lit("validation")).otherwise(F.lit("training"))
-    ).drop("_rank", "_n")
+    cuts = ranked.where(F.col("_rank") == cut).select(F.col(label_col).alias("_class"), F.struct(*order_cols).alias("_first"))
+    joined = items.join(broadcast_checked(cuts), items[label_col].eqNullSafe(F.col("_class")), "left")
+    return joined.withColumn(
+        "subset", F.when(F.struct(*order_cols) < F.col("_first"), F.lit("validation")).otherwise(F.lit("training"))
+    ).drop("_class", "_first")
 
 
 def split_items(labelled: DataFrame) -> DataFrame:

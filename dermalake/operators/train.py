@@ -171,8 +171,14 @@ def early_stopping(ts: TrainingSet, seed: int = 1, max_epochs: int = 15, patienc
     return history, best_epoch, PipelineModel(stages=[scaler, chosen])
 
 
-def fit_until_best(ts: TrainingSet, seed: int = 1, hidden=HIDDEN_LAYERS, least_gain: float = 0.01) -> PipelineModel:
-    """Fit on the training rows only, until an epoch no longer lowers the loss on a held-out fifth of them by 1%."""
+def fit_until_best(ts: TrainingSet, seed: int = 1, hidden=HIDDEN_LAYERS, least_gain: float = 0.01,
+                   iterations_per_epoch: int = 10) -> PipelineModel:
+    """Fit on all training rows, for as many epochs as work best on a held-out fifth of them.
+
+    The trial without that fifth ends when five epochs in a row haven't lowered its loss by ``least_gain``.
+    """
     held_out = F.pmod(F.xxhash64("image_id", F.lit(seed)), F.lit(5)) == 0
     tuning = ts.training.withColumn("subset", F.when(held_out, "validation").otherwise("training"))
-    return early_stopping(replace(ts, items=tuning), seed, patience=1, hidden=hidden, least_gain=least_gain)[2]
+    _, epochs, _ = early_stopping(replace(ts, items=tuning), seed, hidden=hidden, least_gain=least_gain,
+                                  iterations_per_epoch=iterations_per_epoch)
+    return fit(ts.training, ts.n_features, len(ts.class_names), hidden, seed, epochs * iterations_per_epoch)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dermalake.operators import clean as C
 from dermalake.operators import profile as P
+from dermalake.operators import quantiles as Q
 from dermalake.session import scratch_path
 from dermalake.sources import csv as csv_io
 from dermalake.sources.tables import read_table
@@ -141,13 +142,9 @@ def impute_median_age(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_median_age(spark: SparkSession, root: str) -> DataFrame:
-    """Count of known ages and a median within 1% rank error (a distributed sketch)."""
-    ages = raw_metadata(spark, root).select(F.col("age").cast("double").alias("age"))
-    valid = F.when(~F.isnan("age"), F.col("age"))
-    return ages.agg(
-        F.count(valid).alias("n_ages"),
-        F.percentile_approx(valid, 0.5, 100).cast("double").alias("median_age"),
-    )
+    """Count of known ages and a median within 1% rank error, from one sketch for each month."""
+    found = Q.sketched_median(Q.monthly_sketches(raw_metadata(spark, root), "age"))
+    return found.select(F.col("n").alias("n_ages"), F.col("median").alias("median_age"))
 
 
 def fill_unknown_categories(spark: SparkSession, root: str) -> DataFrame:

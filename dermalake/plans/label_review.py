@@ -29,7 +29,9 @@ def suspect_labels(items: DataFrame, review_list: str, seed: int = 1) -> DataFra
     for fold in range(FOLDS):
         held_out = F.col("fold") == fold
         model = T.fit(ts.items.where(~held_out), ts.n_features, len(ts.class_names), hidden=(), seed=seed)
-        scored.append(T.score(model, ts.items.where(held_out), ts.class_names))
+        # Stored one by one: the plan of a write then holds one model, not five.
+        scored.append(stored(T.score(model, ts.items.where(held_out), ts.class_names).select(
+            "image_id", "dx", "fold", "label", "probability", "predicted"), f"fold-{fold}"))
     # A class that only occurs in the held-out fold has no probability.
     given = F.coalesce(F.get("probability", F.col("label").cast("int")), F.lit(0.0))
     result = stored(reduce(DataFrame.union, scored).select(
