@@ -27,10 +27,10 @@ from dermalake.session import shuffle_partitions
 
 LENGTH = 100  # bytes of a string
 TOKEN = 24  # bytes, a multiple of 8
-BLOCK = 2**21  # bytes of text that are looked at together
+BLOCK = 2**20  # bytes of text that are looked at together
 PLACES = np.uint64(2 * BLOCK - 1)  # low bits of a hash that hold its place instead
-TOGETHER = 16  # blocks whose copied rows leave them together
-ROWS = 50_000  # suffixes that are compared together
+TOGETHER = 32  # blocks whose copied rows leave them together
+ROWS = 25_000  # suffixes that are compared together
 LAST = 2**63 - 1  # stands for a missing key: such documents come last
 
 TOKENS = "token long, text int, key long, text_id int, place long"
