@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dermalake.functions.arrays import argmax
 from dermalake.functions.ranking import broadcast_checked
 from dermalake.operators.files import stratified_split
+from dermalake.session import scratch_path
 
 HIDDEN_LAYERS = (256, 128)
 VALIDATION_FRACTION = 0.2
@@ -79,7 +80,14 @@ def classifier(n_features: int, n_classes: int, hidden=HIDDEN_LAYERS, seed: int
 def fit(train: DataFrame, n_features: int, n_classes: int, hidden=HIDDEN_LAYERS, seed: int = 1,
         max_iter: int = 100) -> PipelineModel:
     """Fit scaler and classifier on training rows only (columns ``vec`` and ``label``)."""
-    return Pipeline(stages=[standardizer(), classifier(n_features, n_classes, hidden, seed, max_iter)]).fit(train)
+    model = Pipeline(stages=[standardizer(), classifier(n_features, n_classes, hidden, seed, max_iter)]).fit(train)
+    if not hidden and n_classes <= 2:
+        # The training summary of a two-class regression holds the session. Once that has observed any rows, it
+        # can't be sent to tasks, and scoring fails. A model that has been saved and loaded has no summary.
+        path = scratch_path(train.sparkSession, "two-class-model")
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    return model
 
 
 def score(model: PipelineModel, rows: DataFrame, class_names: list[str]) -> DataFrame:

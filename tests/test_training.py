@@ -65,3 +65,14 @@ def test_publish_and_read_back(spark, sf001, tmp_path):
     assert info["total_samples_evaluated"] == out["n_validation"]
     inv = run_queries.R.run_inventory(files).first()
     assert inv["complete"] and inv["is_current"] and not inv["has_summary"]
+
+
+def test_two_classes_are_scored_after_rows_were_observed(spark):
+    from pyspark.sql import Observation
+
+    spark.range(3).observe(Observation("seen"), F.count("*").alias("n")).collect()
+    # made-up vectors of two classes
+    rows = [(f"I{i}", "ab"[i % 2], [float(i % 2), float(i % 5)], "training") for i in range(40)]
+    ts = T.labelled_set(spark.createDataFrame(rows, "image_id string, dx string, features array<float>, subset string"))
+    scored = T.score(T.fit(ts.items, 2, 2, hidden=()), ts.items, ts.class_names)
+    assert all(r["dx"] == r["predicted"] for r in scored.collect())
