@@ -1,15 +1,17 @@
 """Near-duplicate groups of documents by SimHash fingerprints and vantage-point trees.
 
-Equal fingerprints are merged first, so thousands of exact copies cost one. Two 64-bit fingerprints that
-differ in at most ``r`` bits agree in at least one of ``r + 1`` bands of bits; each band value is a shard,
-and a fingerprint is sent to its shard in every band. Inside a shard, vantage-point trees find the pairs:
-a node splits its fingerprints by their Hamming distance to one of them, and by the triangle inequality
-only those near the boundary have to be looked at on both sides.
+Equal fingerprints are merged first, so thousands of exact copies cost one. Of ``r + 2`` blocks of bits, two
+fingerprints that differ in at most ``r`` bits share at least two. Each pair of blocks with its value is a
+shard, and a fingerprint is sent to its shard for every pair. With a reach of 4 bits a pair has about 21 bits,
+so shards stay small up to billions of fingerprints. Inside a shard, vantage-point trees find the pairs: a node
+splits its fingerprints by their Hamming distance to one of them, and by the triangle inequality only those
+near the boundary have to be looked at on both sides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -101,18 +103,16 @@ def near_links(codes: np.ndarray, reach: int) -> list[tuple[np.ndarray, np.ndarr
     return links
 
 
-def bands(code: Column, reach: int) -> Column:
-    """The value of each of ``reach + 1`` bands of bits, with the band's number."""
-    edges = [64 * k // (reach + 1) for k in range(reach + 2)]
-    return F.array(*[
-        F.struct(F.lit(k).alias("band"),
-                 F.shiftrightunsigned(code, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("value"))
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))
-    ])
+def block_pairs(code: Column, reach: int) -> Column:
+    """A shard for each two of ``reach + 2`` blocks of bits: a hash of the pair's number and its bits."""
+    edges = [64 * k // (reach + 2) for k in range(reach + 3)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    signed = [(a | b) - (1 << 64) * ((a | b) >> 63) for a, b in combinations(masks, 2)]
+    return F.array(*[F.xxhash64(F.lit(k), code.bitwiseAND(F.lit(mask))) for k, mask in enumerate(signed)])
 
 
 def shard_links(reach: int):
-    """Task function over rows (shard, code, node), sorted by shard: links (a, b) between nodes."""
+    """Task function over rows (shard, code), sorted by shard: links (a, b) between codes."""
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -124,11 +124,12 @@ def shard_links(reach: int):
             starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(shard) else np.array([], int)
             # The last shard may go on in the next batch.
             done = len(shard) if frame is None else int(starts[-1]) if len(starts) else 0
-            codes, nodes = rest["code"].to_numpy().view(np.uint64), rest["node"].to_numpy()
+            codes = rest["code"].to_numpy()
             found = []
             for low, high in zip(starts, np.r_[starts[1:], len(shard)]):
                 if high <= done and high - low > 1:
-                    found += [(nodes[low:high][a], nodes[low:high][b]) for a, b in near_links(codes[low:high], reach)]
+                    part = codes[low:high]
+                    found += [(part[a], part[b]) for a, b in near_links(part.view(np.uint64), reach)]
             if found:
                 yield pd.DataFrame({"a": np.concatenate([x[0] for x in found]), "b": np.concatenate([x[1] for x in found])})
             rest = rest.iloc[done:]
@@ -141,6 +142,28 @@ def with_end(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def fingerprint_groups(marked: DataFrame, reach: int) -> DataFrame:
+    """Rows (code, first) for each fingerprint of ``marked`` (key, text_id, code).
+
+    ``first`` is the row of the fingerprint's group with the least key, then the least text hash; rows without a
+    key come last.
+    """
+    row = F.struct(F.col("key").isNull().alias("keyless"), "key", "text_id")
+    codes = stored(marked.groupBy("code").agg(F.min(row).alias("first")), "codes")
+    sent = codes.select("code", F.explode(block_pairs(F.col("code"), reach)).alias("shard"))
+    links = sent.repartition("shard").sortWithinPartitions("shard").mapInPandas(shard_links(reach), "a long, b long")
+    linked = connected_components(links)
+    grouped = codes.join(linked, F.col("code") == F.col("node"), "left").select(
+        "code", "first", F.coalesce("component", "code").alias("group"))
+    grouped = stored(grouped, "groups")
+    return grouped.drop("first").join(grouped.groupBy("group").agg(F.min("first").alias("first")), "group").drop("group")
+
+
+def marked_rows(docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
+    return stored(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"),
+                              fingerprint_column(F.col(text), shingle).alias("code")), "fingerprints")
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, reach: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -148,32 +171,27 @@ def near_duplicate_groups(
 
     Documents are linked when their fingerprints differ in at most ``reach`` bits; groups follow the links
     to any length. Null and wordless texts have fingerprint 0 and are linked like others. Rows without a key
-    get a fingerprint, but join no group.
+    link others too, but have no ``component_id`` themselves.
     """
-    marked = stored(docs.select(F.col(key).alias("key"), fingerprint_column(F.col(text), shingle).alias("code")),
-                    "fingerprints")
-    nodes = stored(marked.groupBy("code").agg(F.min("key").alias("node")).where("node is not null"), "nodes")
-    sent = nodes.select("code", "node", F.explode(bands(F.col("code"), reach)).alias("at")).select(
-        F.xxhash64("at.band", "at.value").alias("shard"), "code", "node")
-    links = sent.repartition("shard").sortWithinPartitions("shard").mapInPandas(shard_links(reach), "a long, b long")
-    groups = connected_components(links)
-    grouped = stored(nodes.join(groups, "node", "left").select(
-        F.col("code").alias("_code"), F.coalesce("component", "node").alias("component_id")), "groups")
-    return marked.join(grouped, F.col("code") == F.col("_code"), "left").select(
+    marked = marked_rows(docs, key, text, shingle)
+    groups = fingerprint_groups(marked, reach).select(F.col("code").alias("_code"), F.col("first.key").alias("least"))
+    return marked.join(groups, F.col("code") == F.col("_code")).select(
         F.col("key").alias(key), F.col("code").alias("fingerprint"),
-        F.when(F.col("key").isNotNull(), F.col("component_id")).alias("component_id"))
+        F.when(F.col("key").isNotNull(), F.col("least")).alias("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: the one with the least key.
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
+                            reach: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the least key, then the least text hash.
 
-    Rows that repeat a key count as copies of each other. Rows without a key can't be told apart by it and
-    all stay.
+    Groups depend on texts alone: different texts that share a key are kept apart, and copies without any key
+    are copies. Null and wordless texts are one group.
     """
-    groups = near_duplicate_groups(docs.select(key, text), key, text, **options)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key)).distinct()
-    named = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return named.unionByName(docs.where(F.col(key).isNull()))
+    groups = fingerprint_groups(marked_rows(docs, key, text, shingle), reach)
+    first = groups.select(F.col("first.key").alias("_key"), F.col("first.text_id").alias("_text_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("text_id"))
+    chosen = rows.join(first, F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_id") == F.col("_text_id")), "left_semi")
+    return chosen.dropDuplicates(["key", "text_id"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
