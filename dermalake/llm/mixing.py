@@ -53,8 +53,11 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
 
 
 def part_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` plus ``threshold``: documents with a smaller ``hash`` are taken once more."""
-    found = stored(targets.withColumn("threshold", F.lit(0).cast("long")), "mix-targets")
+    """``targets`` plus ``threshold``: documents with a smaller ``hash`` are taken once more.
+
+    A source whose whole repeats use up its target has threshold 0, so its empty documents are not taken again.
+    """
+    found = stored(targets.withColumns({"threshold": F.lit(0).cast("long"), "in_part": F.col("budget") > 0}), "mix-targets")
     shift = HASH_BITS
     for level in range(LEVELS):
         last, above, shift = level == LEVELS - 1, shift, shift - LEVEL_BITS
@@ -84,7 +87,7 @@ def part_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
             ),
             "mix-thresholds",
         )
-    return found.drop("budget")
+    return found.withColumn("threshold", F.when(F.col("in_part"), F.col("threshold")).otherwise(0)).drop("budget", "in_part")
 
 
 def fixed_hash(key: Column, seed: int) -> Column:
