@@ -94,11 +94,11 @@ def without_repeats(texts, width=35):
 
 
 def containment(text, item, width=5):
-    def shingles(t):
-        w = re.findall(r"[^\W_]+", (t or "").lower())
-        return {tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
-    wanted = shingles(item)
-    return len(wanted & shingles(text)) / len(wanted) if wanted else 0.0
+    words = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
+    width = min(width, len(words(item)))
+    shingles = lambda w: {tuple(w[i:i + width]) for i in range(len(w) - width + 1)} if width else set()
+    wanted = shingles(words(item))
+    return len(wanted & shingles(words(text))) / len(wanted) if wanted else 0.0
 
 
 def without_earlier_strings(texts, length=100):

@@ -94,6 +94,22 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_texts_that_share_an_id_or_have_none_are_told_apart(documents):
+    rows = [(1, COPIED), (1, LONG), (1, LONG), (2, LONG + " end"), (None, prose(7, 90)), (None, prose(7, 90)), (None, COPIED)]
+    docs = documents([(k, t, "en", "s") for k, t in rows])
+    kept = [(r["doc_id"], r["text"]) for r in simhash.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, COPIED), (1, LONG), (None, prose(7, 90))], key=str)
+
+
+def test_shards_lose_no_pair(spark):
+    rng = random.Random(12)
+    signed = lambda code: code - (1 << 64) * (code >> 63)
+    pairs = [(c, c ^ sum(1 << b for b in rng.sample(range(64), 4))) for c in (rng.getrandbits(64) for _ in range(500))]
+    table = spark.createDataFrame([(signed(a), signed(b)) for a, b in pairs], "a long, b long")
+    shared = F.arrays_overlap(simhash.block_pairs(F.col("a"), 4), simhash.block_pairs(F.col("b"), 4))
+    assert table.where(shared).count() == 500
+
+
 def test_repeated_passages(documents):
     got = substrings.remove_repeated_passages(documents(TEXTS)).collect()
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], brute.sha(r["kept_text"])) for r in got}
@@ -126,19 +142,21 @@ def test_every_repeat_of_personal_data_is_found(documents, again):
 
 
 def test_benchmark_items_inside_documents(spark, documents):
-    items = [(1, prose(50, 20)), (2, prose(51, 60)), (3, None), (4, "Two words"), (5, prose(50, 20)), (6, "")]
+    items = [(1, prose(50, 20)), (2, prose(51, 60)), (3, None), (4, "Two words"), (5, prose(50, 20)), (6, ""),
+             (None, prose(52, 30)), (7, "just one, two three")]
     partly = " ".join(prose(51, 60).split()[:52])
     texts = TEXTS | {40: LONG + " " + items[0][1].upper().replace(" ", ", ") + " " + LONG, 41: partly, 42: "two  WORDS!",
-                     43: " ".join(prose(51, 60).split()[:40])}
+                     43: " ".join(prose(51, 60).split()[:40]), 44: "Then " + prose(52, 30), 45: "It says: two words.", 46: "two. Other words",
+                     47: LONG + " just ONE two three " + LONG, 48: "one two three"}
     bench = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(texts)
     got = {(r["doc_id"], r["item_id"]): round(r["containment"], 9)
            for r in contamination.contaminated_documents(docs, bench).collect()}
     want = {(k, i): round(c, 9) for k, t in texts.items() for i, s in items if (c := brute.containment(t, s)) >= 0.8}
-    assert got == want and {k for k, _ in got} == {40, 41, 42}
+    assert got == want and {k for k, _ in got} == {40, 41, 42, 44, 45, 47}
     clean = contamination.without_benchmark_items(docs, bench)
     assert clean.columns == docs.columns
-    assert {r["doc_id"] for r in clean.collect()} == set(texts) - {40, 41, 42}
+    assert {r["doc_id"] for r in clean.collect()} == set(texts) - {40, 41, 42, 44, 45, 47}
 
 
 def test_mix_meets_targets_and_limits(documents):
@@ -167,6 +185,14 @@ def test_mix_meets_targets_and_limits(documents):
     assert mixing.mixed(docs).count() == sum(r["copies"] for r in got)
 
 
+def test_empty_documents_are_repeated_no_more_than_others(documents):
+    rows = [(i, None if i % 2 else "", "en", "b") for i in range(60)] + [(99, "few words", "en", "b"), (100, prose(1, 900), "en", "a")]
+    times = {}
+    for r in mixing.mixed(documents(rows)).collect():
+        times[r["doc_id"]] = times.get(r["doc_id"], 0) + 1
+    assert {times[i] for i in range(60)} == {3} and times[99] == 3
+
+
 def test_shards_are_even_and_stable():
     names = sharding.shard_names(10)
     size = sharding.next_prime(1001)
