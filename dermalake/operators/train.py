@@ -8,8 +8,10 @@ stays distributed; only the class names (K values) and fitted statistics are sma
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
@@ -145,38 +147,80 @@ def validation_log_loss(scored: DataFrame, eps: float = 1e-7) -> DataFrame:
     )
 
 
+class Trial:
+    """A perceptron trained epoch by epoch, each epoch going on from the weights of the one before.
+
+    ``history`` has (epoch, validation loss, accuracy) of each epoch; ``model`` is that of ``best_epoch``, the one with
+    the lowest loss. A loss counts as lower if it falls by more than the share ``least_gain``.
+    """
+
+    def __init__(self, n_features: int, class_names: list[str], hidden=HIDDEN_LAYERS, seed: int = 1, max_epochs: int = 15,
+                 patience: int = 5, iterations_per_epoch: int = 10, least_gain: float = 0.0):
+        self.n_features, self.class_names, self.hidden, self.seed = n_features, class_names, hidden, seed
+        self.max_epochs, self.patience = max_epochs, patience
+        self.iterations_per_epoch, self.least_gain = iterations_per_epoch, least_gain
+        self.history, self.weights, self.model, self.best, self.best_epoch = [], None, None, None, 0
+
+    @property
+    def finished(self) -> bool:
+        epochs = len(self.history)
+        return epochs >= self.max_epochs or (epochs > 0 and epochs - self.best_epoch >= self.patience)
+
+    def run_epoch(self, train: DataFrame, val: DataFrame) -> None:
+        """One more epoch on scaled rows."""
+        clf = classifier(self.n_features, len(self.class_names), self.hidden, self.seed, self.iterations_per_epoch, self.weights)
+        model = clf.fit(train)
+        self.weights = model.weights
+        row = validation_log_loss(score(model, val, self.class_names)).first()
+        epoch = len(self.history) + 1
+        self.history.append((epoch, float(row["val_loss"]), float(row["val_accuracy"])))
+        if self.best is None or row["val_loss"] < self.best * (1 - self.least_gain):
+            self.best, self.best_epoch, self.model = row["val_loss"], epoch, model
+
+
 def early_stopping(ts: TrainingSet, seed: int = 1, max_epochs: int = 15, patience: int = 5,
                    iterations_per_epoch: int = 10, hidden=HIDDEN_LAYERS, least_gain: float = 0.0):
-    """Train epoch by epoch (each epoch continues from the previous weights), score the validation
-    rows, keep the model with the lowest validation loss and stop ``patience`` epochs after it. A loss counts
-    as lower if it falls by more than the share ``least_gain``.
+    """Train epoch by epoch, keep the model with the lowest validation loss and stop ``patience`` epochs after it.
 
-    Returns (history rows, chosen model). The scaler is fitted once on the training rows.
+    Returns (history rows, chosen epoch, its model). The scaler is fitted once on the training rows.
     """
     scaler = standardizer().fit(ts.training)
     train = scaler.transform(ts.training).persist()
     val = scaler.transform(ts.validation).persist()
-    names = F.array(*[F.lit(n) for n in ts.class_names])
-    weights, best, best_epoch, history, chosen = None, None, 0, [], None
-    for epoch in range(1, max_epochs + 1):
-        clf = classifier(ts.n_features, len(ts.class_names), hidden, seed, iterations_per_epoch, weights)
-        model = clf.fit(train)
-        weights = model.weights
-        scored = (
-            model.transform(val)
-            .withColumn("probability", vector_to_array("probability", "float64"))
-            .withColumn("predicted_code", argmax("probability"))
-            .withColumn("predicted", F.element_at(names, F.col("predicted_code") + 1))
-        )
-        row = validation_log_loss(scored).first()
-        history.append((epoch, float(row["val_loss"]), float(row["val_accuracy"])))
-        if best is None or row["val_loss"] < best * (1 - least_gain):
-            best, best_epoch, chosen = row["val_loss"], epoch, model
-        if epoch - best_epoch >= patience:
-            break
+    trial = Trial(ts.n_features, ts.class_names, hidden, seed, max_epochs, patience, iterations_per_epoch, least_gain)
+    while not trial.finished:
+        trial.run_epoch(train, val)
+    train.unpersist()
+    val.unpersist()
+    return trial.history, trial.best_epoch, PipelineModel(stages=[scaler, trial.model])
+
+
+def search(ts: TrainingSet, candidates: list[tuple[int, ...]], seed: int = 1, epochs_per_round: int = 3) -> list[Trial]:
+    """Train a perceptron for each choice of hidden layers side by side; one trial per candidate, in their order.
+
+    After each round of epochs the half with the higher losses is given up; the last one goes on until five epochs
+    haven't lowered its loss. Since a candidate's lowest loss never rises, the best of all is never given up.
+    """
+    scaler = standardizer().fit(ts.training)
+    train = scaler.transform(ts.training).persist()
+    val = scaler.transform(ts.validation).persist()
+    trials = [Trial(ts.n_features, ts.class_names, hidden, seed) for hidden in candidates]
+
+    def run_round(trial: Trial) -> None:
+        for _ in range(epochs_per_round):
+            if not trial.finished:
+                trial.run_epoch(train, val)
+
+    left = trials
+    with ThreadPoolExecutor(len(trials)) as pool:
+        while not all(trial.finished for trial in left):
+            futures = [pool.submit(inheritable_thread_target(ts.items.sparkSession)(run_round), trial) for trial in left]
+            for future in futures:
+                future.result()
+            left = sorted(left, key=lambda trial: trial.best)[:(len(left) + 1) // 2]
     train.unpersist()
     val.unpersist()
-    return history, best_epoch, PipelineModel(stages=[scaler, chosen])
+    return trials
 
 
 def fit_until_best(ts: TrainingSet, seed: int = 1, hidden=HIDDEN_LAYERS, least_gain: float = 0.01,

@@ -18,6 +18,7 @@ from dermalake.sources import runs as RUNS
 from dermalake.sources.tables import read_table
 
 DEFAULT_SEED = 1
+CANDIDATES = [(32,), (64,), (128, 64), T.HIDDEN_LAYERS]  # hidden layers to choose from
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +165,31 @@ def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def search_and_publish(spark: SparkSession, feature_rows: DataFrame, models_root: str, candidates=None,
+                       seed: int = DEFAULT_SEED, run_id: str | None = None) -> DataFrame:
+    """Choose among classifiers, refit the best, test it and publish it; one row per candidate.
+
+    The validation items of the usual split serve the final test alone. A fifth of each class's training items
+    is held out to choose by; the chosen candidate is then fitted on all training items for as many epochs as
+    gave it its lowest loss.
+    """
+    candidates = candidates or CANDIDATES
+    ts = T.training_set(feature_rows)
+    trials = T.search(T.labelled_set(T.split_items(ts.training.select("image_id", "dx", "features"))), candidates, seed)
+    best = min(trials, key=lambda trial: trial.best)
+    model = T.fit(ts.training, ts.n_features, len(ts.class_names), best.hidden, seed, best.best_epoch * best.iterations_per_epoch)
+    figures = evaluate_and_publish(spark, ts, model, models_root, run_id or new_run_id(), None).first()
+    rows = [(i, f"hidden layers {', '.join(map(str, t.hidden))}", len(t.history), float(t.best), t is best,
+             figures["accuracy"] if t is best else None) for i, t in enumerate(trials, 1)]
+    return spark.createDataFrame(
+        rows, "candidate int, settings string, epochs int, val_loss double, chosen boolean, test_accuracy double")
+
+
+def model_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train several classifiers side by side and publish the best."""
+    return search_and_publish(spark, features(spark, root), scratch_path(spark, "models"))
+
+
 def write_run_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """Train a logistic model, publish its run folder, and read the folder back as stored files."""
     models_root = scratch_path(spark, "models")

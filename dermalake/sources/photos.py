@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dermalake.functions import paths
-from dermalake.operators.images import DECODED_SCHEMA, rgb_images
+from dermalake.operators.images import DECODED_SCHEMA, rgb_images, small_batches
 from dermalake.session import local_path, scratch_path
 from dermalake.sources.tables import stored
 
@@ -106,6 +106,12 @@ def _pixels(spark: SparkSession, root: str) -> DataFrame:
     return images.select(path.alias("path"), "image.height", "image.width", "image.nChannels", "image.data")
 
 
+def _with_broken(decoded: DataFrame, broken: DataFrame) -> DataFrame:
+    """``decoded``, and each path of ``broken`` as a file without pixels."""
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (part.split() for part in DECODED_SCHEMA.split(", ")[2:])]
+    return decoded.union(broken.select("path", F.lit(False).alias("ok"), *nothing))
+
+
 def read_photo_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every photo below ``root`` as RGB pixels: ``path, ok, height, width, n_channels, data``.
 
@@ -116,6 +122,34 @@ def read_photo_folder(spark: SparkSession, root: str) -> DataFrame:
     photos = list_files(spark, root).where(paths.has_extension(paths.base_name("path")))
     broken = _check_photos(photos, root, visible).where("NOT whole").select("path")
     copied = _pixels(spark, visible).withColumn("path", F.regexp_replace("path", "(^|/)x", "$1"))
-    decoded = rgb_images(_pixels(spark, root).union(copied).join(broken, "path", "left_anti"))
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in (part.split() for part in DECODED_SCHEMA.split(", ")[2:])]
-    return decoded.union(broken.select("path", F.lit(False).alias("ok"), *nothing))
+    return _with_broken(rgb_images(_pixels(spark, root).union(copied).join(broken, "path", "left_anti")), broken)
+
+
+def decode_contents(files: DataFrame) -> DataFrame:
+    """Pixels of photos given as ``name`` (fit for a file name) and ``content``, in the form of ``read_photo_folder``
+    with the name as ``path``.
+
+    Each photo is written to the cluster's shared folder once, as Spark's image source reads files only.
+    """
+    spark = files.sparkSession
+    folder = scratch_path(spark, "contents")
+    base = local_path(folder)
+
+    def write(batches):
+        for pdf in batches:
+            whole = []
+            for name, content in zip(pdf["name"], pdf["content"]):
+                target = os.path.join(base, f"{name}.jpg")
+                unfinished = os.path.join(base, f".{uuid.uuid4().hex}")
+                with open(unfinished, "wb") as out:
+                    out.write(content)
+                whole.append(is_whole(unfinished))
+                if whole[-1]:
+                    os.replace(unfinished, target)
+            yield pd.DataFrame({"path": pdf["name"], "whole": whole})
+
+    os.makedirs(base, exist_ok=True)
+    small_batches(files)
+    written = stored(files.select("name", "content").mapInPandas(write, "path string, whole boolean"), "contents-check")
+    decoded = rgb_images(_pixels(spark, folder).withColumn("path", F.regexp_replace("path", "[.]jpg$", "")))
+    return _with_broken(decoded, written.where("NOT whole").select("path").distinct())

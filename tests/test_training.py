@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dermalake.operators import train as T
 from dermalake.plans import runs as run_queries
-from dermalake.plans.training import train_and_publish
+from dermalake.plans.training import CANDIDATES, search_and_publish, train_and_publish
 from dermalake.sources.runs import read_run_files
 from dermalake.sources.tables import read_table
 
@@ -76,3 +76,14 @@ def test_two_classes_are_scored_after_rows_were_observed(spark):
     ts = T.labelled_set(spark.createDataFrame(rows, "image_id string, dx string, features array<float>, subset string"))
     scored = T.score(T.fit(ts.items, 2, 2, hidden=()), ts.items, ts.class_names)
     assert all(r["dx"] == r["predicted"] for r in scored.collect())
+
+
+def test_search_publishes_the_candidate_with_the_lowest_loss(spark, sf001, tmp_path):
+    rows = search_and_publish(spark, read_table(spark, sf001, "image_features"), str(tmp_path), run_id="searched").collect()
+    assert [r["candidate"] for r in rows] == list(range(1, len(CANDIDATES) + 1)) and len({r["settings"] for r in rows}) == len(rows)
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["val_loss"] == min(r["val_loss"] for r in rows) and chosen[0]["test_accuracy"] >= 0.8
+    assert all(r["test_accuracy"] is None for r in rows if not r["chosen"])
+    assert min(r["epochs"] for r in rows) == 3 and chosen[0]["epochs"] > 3
+    assert (tmp_path / "latest.txt").read_text() == "searched\n"
+    assert {"metrics.json", "class_mapping.json", "model"} <= {f.name for f in (tmp_path / "searched").iterdir()}
