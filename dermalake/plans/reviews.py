@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dermalake.functions.ranking import broadcast_checked, rank_within_groups
+from dermalake.operators import calibrate as CAL
 from dermalake.operators import clean as C
 from dermalake.operators import evaluate as E
 from dermalake.operators import runs as R
 from dermalake.plans.cleaning import CLEANED_METADATA_SQL, DEDUPLICATED_LINES_SQL, raw_metadata
 from dermalake.plans.evaluation import SCORED_ROWS_SQL, predictions
 from dermalake.plans.runs import CURRENT_RUN_SQL
-from dermalake.session import shared_dir
-from dermalake.sources.tables import read_table
+from dermalake.session import scratch_path, shared_dir
+from dermalake.sources.tables import read_table, stored
 
 AGE_BAND_YEARS = 20
 FOUND_PERCENT = 95  # share of the true cases that a screening threshold has to find
@@ -96,6 +97,23 @@ def compare_with_current_run(spark: SparkSession, root: str) -> DataFrame:
         "statistic", F.try_divide((apart * apart).cast("double"), F.col("only_current_right") + F.col("only_other_right")))
 
 
+def calibrate(predicted: DataFrame, target: str) -> DataFrame:
+    """Per run, the temperature that makes its probabilities match how often it is right.
+
+    The corrected probabilities of all scored rows are written to ``target``.
+    """
+    scored = E.scored_rows(predicted).select("pred_id", "run_id", "label", CAL.log_probabilities(F.col("probability")).alias("logs"))
+    scored = stored(scored, "log-probabilities")
+    found = CAL.temperatures(scored)
+    CAL.corrected(scored, found).write.parquet(target)
+    return found
+
+
+def calibrate_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Correct the probabilities of every run, and show how much that lowers its log loss."""
+    return calibrate(predictions(spark, root), scratch_path(spark, "calibrated_predictions"))
+
+
 def screening_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Per run and class, the highest threshold that finds 95% of the true cases, and its false alarms.
 
