@@ -88,16 +88,28 @@ def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d-%H%M%S-%f")
 
 
-def publish_run(spark: SparkSession, models_root: str, run_id: str, model: PipelineModel, metrics_json: str,
-                class_mapping: dict, summary_json: str | None) -> str:
-    """Save a run folder; the latest-run pointer is written last, so readers never see a partial run."""
+def save_run(spark: SparkSession, models_root: str, run_id: str, model: PipelineModel, metrics_json: str,
+             class_mapping: dict, summary_json: str | None) -> str:
+    """Save a run folder without publishing it."""
     folder = f"{models_root.rstrip('/')}/{run_id}"
     model.write().overwrite().save(f"{folder}/model")
     RUNS.write_text(spark, f"{folder}/metrics.json", metrics_json)
     RUNS.write_text(spark, f"{folder}/class_mapping.json", json.dumps(class_mapping, indent=2))
     if summary_json is not None:
         RUNS.write_text(spark, f"{folder}/metadata_summary.json", summary_json)
+    return folder
+
+
+def point_to_run(spark: SparkSession, models_root: str, run_id: str) -> None:
+    """Make ``run_id`` the published run."""
     RUNS.write_text(spark, f"{models_root.rstrip('/')}/latest.txt", run_id + "\n")
+
+
+def publish_run(spark: SparkSession, models_root: str, run_id: str, model: PipelineModel, metrics_json: str,
+                class_mapping: dict, summary_json: str | None) -> str:
+    """Save a run folder; the latest-run pointer is written last, so readers never see a partial run."""
+    folder = save_run(spark, models_root, run_id, model, metrics_json, class_mapping, summary_json)
+    point_to_run(spark, models_root, run_id)
     return folder
 
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["lesion_meta", "store_objects", "upload_listing", "image_features", "predictions", "run_files"]
+TABLES = ["lesion_meta", "store_objects", "photo_files", "upload_listing", "image_features", "predictions", "run_files"]
 
 
 def data_dir(scale: str) -> str:
