@@ -13,6 +13,7 @@ from dermalake.functions.ranking import broadcast_checked, rank_within_groups
 from dermalake.operators import calibrate as CAL
 from dermalake.operators import clean as C
 from dermalake.operators import evaluate as E
+from dermalake.operators import resample as RS
 from dermalake.operators import runs as R
 from dermalake.plans.cleaning import CLEANED_METADATA_SQL, DEDUPLICATED_LINES_SQL, raw_metadata
 from dermalake.plans.evaluation import SCORED_ROWS_SQL, predictions
@@ -22,6 +23,7 @@ from dermalake.sources.tables import read_table, stored
 
 AGE_BAND_YEARS = 20
 FOUND_PERCENT = 95  # share of the true cases that a screening threshold has to find
+RESAMPLING_SEED = 1
 TIE = 1e-9  # class means this close count as equal
 
 
@@ -114,6 +116,18 @@ def calibrate_runs(spark: SparkSession, root: str) -> DataFrame:
     return calibrate(predictions(spark, root), scratch_path(spark, "calibrated_predictions"))
 
 
+def run_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, how far accuracy and weighted F1 could differ by chance with other patients.
+
+    An image without metadata or without a lesion id is a lesion of its own.
+    """
+    scored = E.scored_rows(predictions(spark, root), keep_probability=False, extra=("image_id",))
+    lesions = C.validated(raw_metadata(spark, root)).select("image_id", "lesion_id")
+    alone = F.when(F.col("lesion_id").isNull(), F.col("image_id")).alias("alone")
+    rows = scored.join(lesions, "image_id", "left").select("run_id", "label", "predicted", "k", "lesion_id", alone)
+    return RS.confidence_intervals(stored(rows, "scored_lesions"), ["lesion_id", "alone"], RESAMPLING_SEED)
+
+
 def screening_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Per run and class, the highest threshold that finds 95% of the true cases, and its false alarms.
 
