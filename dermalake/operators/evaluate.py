@@ -69,6 +69,20 @@ def confusion_cells(scored: DataFrame) -> DataFrame:
     return scored.groupBy("run_id", "label", "predicted").agg(F.count("*").alias("n"), F.max("k").alias("k"))
 
 
+def count_cells(predictions: DataFrame) -> DataFrame:
+    """``confusion_cells`` of all scored rows, straight from the predictions in one scan.
+
+    Rows are counted per vector length, so which lengths are valid is decided on the counts.
+    """
+    p = F.col("probability")
+    narrow = predictions.where(p.isNotNull()).select(
+        "pred_id", "run_id", "label", F.size(p).alias("len"), argmax(p).alias("predicted")).distinct()
+    counts = narrow.groupBy("run_id", "len", "label", "predicted").agg(F.count("*").alias("n"))
+    longest = F.max("len").over(Window.partitionBy("run_id")).cast("int")
+    valid = (F.col("len") == F.col("k")) & (F.col("label") >= 0) & (F.col("label") < F.col("k"))
+    return counts.withColumn("k", longest).where(valid).select("run_id", "label", "predicted", "n", "k")
+
+
 def class_codes(cells: DataFrame) -> DataFrame:
     """(run_id, class_code) for 0..K-1 of every run with scored rows."""
     runs = cells.groupBy("run_id").agg(F.max("k").alias("k"))

@@ -248,12 +248,12 @@ def class_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequencies of diagnosis, sex and site in the cleaned table."""
-    return P.value_counts(cleaned_metadata(spark, root))
+    return P.value_counts(C.fill_constant(C.validated(raw_metadata(spark, root))))
 
 
 def age_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, sample standard deviation, minimum and maximum age of the cleaned table."""
-    return P.age_summary(cleaned_metadata(spark, root))
+    return P.age_summary(C.impute_median(C.validated(raw_metadata(spark, root)).persist(), "age")[0])
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +263,7 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def class_balance_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per month of loading, each class's share of the cleaned records, to spot shifts in intake."""
-    return P.class_balance_by_month(cleaned_metadata(spark, root))
+    return P.class_balance_by_month(C.validated(raw_metadata(spark, root)))
 
 
 def preview_metadata(spark: SparkSession, root: str) -> DataFrame:

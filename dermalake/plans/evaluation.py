@@ -36,7 +36,10 @@ def summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cells(spark: SparkSession, root: str) -> DataFrame:
-    return E.cells_from_summary(summary(spark, root))
+    """Confusion cells of every run, kept because several branches of a metric read them."""
+    c = E.count_cells(predictions(spark, root)).persist()
+    c.count()
+    return c
 
 
 def top_class(spark: SparkSession, root: str) -> DataFrame:
