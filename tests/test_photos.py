@@ -11,7 +11,7 @@ from dermalake.operators.components import connected_components
 from dermalake.plans import photos as P
 from dermalake.plans.filing import labels
 from dermalake.plans.label_review import suspect_labels
-from dermalake.sources.photos import read_photo_folder
+from dermalake.sources.photos import quick_decoding, read_photo_folder
 from dermalake.sources.tables import read_table
 
 
@@ -110,3 +110,28 @@ def test_suspect_labels_finds_swapped_ones(spark, tmp_path):
     assert len(found) == 200 and {r["fold"] for r in found} == set(range(5))
     assert {r["image_id"] for r in found if r["suspect"]} == {f"I{i:03d}" for i in range(3, 200, 10)}
     assert spark.read.parquet(str(tmp_path / "review")).count() == 20
+
+
+def test_quick_decoding_reads_the_same_pixels_in_fewer_tasks(spark, photo_folder):
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    slow = {r["path"]: r["data"] for r in read_photo_folder(spark, photo_folder).collect()}
+    with quick_decoding(spark):
+        photos = read_photo_folder(spark, photo_folder)
+        assert {r["path"]: r["data"] for r in photos.collect()} == slow
+        assert spark.conf.get("spark.sql.codegen.factoryMode") == "NO_CODEGEN"
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    assert spark.conf.get("spark.sql.codegen.factoryMode", None) != "NO_CODEGEN"
+
+
+def test_contrasts_never_differ_by_more_than_the_photos(spark):
+    rng = np.random.default_rng(5)
+    pixels = rng.integers(0, 256, (40, PIC.SIZE, PIC.SIZE, 3), dtype=np.uint8)
+    photos = spark.createDataFrame([(f"{i:02d}", True, PIC.SIZE, PIC.SIZE, 3, bytearray(px.tobytes())) for i, px in enumerate(pixels)],
+                                   IM.DECODED_SCHEMA)
+    rows = PIC.sketches(photos).orderBy("path").collect()
+    contrasts = np.array([[r[c] for c in PIC.CONTRASTS] for r in rows])
+    gaps = np.abs(contrasts[:, None] - contrasts)
+    distances = np.abs(pixels[:, None].astype(int) - pixels).mean(axis=(2, 3, 4))
+    assert (gaps.max(axis=2) <= distances + 1e-9).all()
+    # Regions tell photos apart that are alike in colour and brightness.
+    assert len(np.unique(contrasts.round(6), axis=1).T) == len(PIC.CONTRASTS) > 6
