@@ -18,7 +18,7 @@ from dermalake.functions import paths
 from dermalake.operators.images import photo_vectors
 from dermalake.plans.photos import ring_extractor
 from dermalake.session import scratch_path
-from dermalake.sources.photos import decode_contents
+from dermalake.sources.photos import decode_contents, quick_decoding
 from dermalake.sources.runs import read_text, write_text
 from dermalake.sources.tables import read_table
 from dermalake.streaming.tables import COMMITTED, committed_versions
@@ -52,8 +52,9 @@ def add_batch(files: DataFrame, store: str, month: str, make_extractor=ring_extr
     new = photos.groupBy("content_id").agg(F.min_by(F.struct("path", "modified_at"), F.struct("path", "modified_at")).alias("file"))
     new = new.join(known, "content_id", "left_anti").select("content_id", "file.*")
     pictures = files.join(new, ["path", "modified_at"]).where(content_id == F.col("content_id"))
-    vectors = photo_vectors(decode_contents(pictures.select(F.col("content_id").alias("name"), "content")), make_extractor)
-    vectors.select(F.col("path").alias("content_id"), "features").write.parquet(f"{store}/{folder}/features")
+    with quick_decoding(spark):
+        vectors = photo_vectors(decode_contents(pictures.select(F.col("content_id").alias("name"), "content")), make_extractor)
+        vectors.select(F.col("path").alias("content_id"), "features").write.parquet(f"{store}/{folder}/features")
     extracted = spark.read.schema(FEATURES).parquet(f"{store}/{folder}/features").count()
     marker = {"folder": folder, "month": month, "extracted": extracted, "reused": photos.count() - extracted}
     number = max(committed_versions(spark, store), default=0) + 1
