@@ -133,3 +133,17 @@ def test_nested_folders_are_seen_through_their_schemes():
 
     with pytest.raises(ValueError, match="overlaps"):
         check_output_folders(["/data/in"], {"cleaned": "file:/data/in/out"})
+
+
+def test_single_csv_file_is_written_by_many_tasks(spark, tmp_path):
+    target = str(tmp_path / "one")
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id", "if(id % 3 = 0, null, 'a,\"b') AS text")
+    csv_io.write_single_csv(rows, target)
+    csv_io.write_single_csv(rows, target)  # replaces the first one
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks > 8
+    [file] = (tmp_path / "one").glob("*.csv")
+    lines = file.read_text().splitlines()
+    assert lines[0] == "id,text" and [int(line.split(",")[0]) for line in lines[1:]] == list(range(1000))
+    assert csv_io.read_csv(spark, target, rows.schema).exceptAll(rows).isEmpty()
