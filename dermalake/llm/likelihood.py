@@ -11,11 +11,13 @@ them, but keep their own vectors: a word's vector is the sum of two rows, picked
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,14 @@ MOST_WORDS = 2**21  # with a frequency of their own: 24 MB
 SIDE = 2  # words on each side
 TABLE = 2**14  # rows that vectors are put together from
 WIDTH = 16
-SAMPLE = 500_000  # words that the network is trained on
+START = 500_000  # words that all tasks' training starts from
 NOISE = 5  # draws for each word
-BATCH = 4_096
-PASSES = 2
+GROUP, DRAWN = 64, 32  # neighbouring words, and the words drawn for all of them
+BATCH = 4_096  # words in one step of the start
+LARGE_BATCH = 16_384  # afterwards
+PASSES = 2  # over the words of the start
+TASK_BYTES = 2**26  # of text, at least, where there are more tasks than cores
+PARTS = 128  # that a network is cut into to be merged
 CHUNK = 200_000  # words handled at once
 EDGE = np.int64(0)  # stands before and after a text
 
@@ -47,6 +53,16 @@ class Frequencies(NamedTuple):
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.logs[at], np.float32(self.rare))
 
+    def drawing(self, seed: int = 0) -> Callable[[int], np.ndarray]:
+        """Draws words by frequency. For those that aren't listed stands any hash, as theirs may be any."""
+        rng, upto, hashes = np.random.default_rng(seed), np.exp(self.logs.astype(float)).cumsum(), np.r_[self.hashes, EDGE]
+
+        def draw(n: int) -> np.ndarray:
+            at = np.searchsorted(upto, rng.random(n))
+            return np.where(at < len(upto), hashes[at], rng.integers(-2**63, 2**63 - 1, n))
+
+        return draw
+
 
 def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
@@ -88,6 +104,7 @@ class Network:
         self.around = rng.normal(0, 0.3, (TABLE, WIDTH)).astype(np.float32)
         self.middle = np.zeros((TABLE, WIDTH + 1), np.float32)  # the last column is a word's own weight
         self.place = np.ones((2 * SIDE, WIDTH), np.float32)
+        self.speeds = {k: np.full_like(getattr(self, k), 1e-2) for k in ("around", "middle", "place")}
 
     @staticmethod
     def rows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,49 +113,63 @@ class Network:
 
     def inputs(self, hashes: np.ndarray) -> np.ndarray:
         first, second = self.rows(hashes)
-        return self.around[first] + self.around[second]
+        return self.around.take(first, 0) + self.around.take(second, 0)
 
     def gains(self, hidden: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         first, second = self.rows(hashes)
-        vectors = self.middle[first] + self.middle[second]
+        vectors = self.middle.take(first, 0) + self.middle.take(second, 0)
         return (hidden * vectors[:, :-1]).sum(1) + vectors[:, -1]
 
-    def fit(self, text: np.ndarray, seed: int = 0) -> None:
-        """Train on words in order, texts divided by edges."""
-        rng, places = np.random.default_rng(seed), np.flatnonzero(text != EDGE)
-        speeds = {k: np.full_like(getattr(self, k), 1e-2) for k in ("around", "middle", "place")}
-        beside = np.r_[-SIDE:0, 1:SIDE + 1]
-
-        def move(name: str, rows: np.ndarray | slice, slope: np.ndarray) -> None:  # Adagrad
-            table, speed = getattr(self, name), speeds[name]
-            if isinstance(rows, np.ndarray):
-                used, rows = np.unique(rows, return_inverse=True)
-                total = np.zeros((len(used), slope.shape[1]), np.float32)
-                np.add.at(total, rows, slope)
-                rows, slope = used, total
-            speed[rows] += slope**2
-            table[rows] += 0.3 * slope / np.sqrt(speed[rows])
-
-        for _ in range(PASSES if len(places) else 0):
-            order = rng.permutation(places)
-            for low in range(0, len(order), BATCH):
-                at = order[low:low + BATCH]
-                windows = text[at[:, None] + beside]
-                inputs = self.inputs(windows)
-                hidden = np.tanh((inputs * self.place).sum(1))
-                asked = np.concatenate([text[at], text[rng.choice(places, NOISE * len(at))]])
-                of = np.tile(np.arange(len(at)), NOISE + 1)
-                odds = self.gains(hidden[of], asked) - np.log(NOISE)
-                error = ((np.arange(len(asked)) < len(at)) - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))).astype(np.float32)
-                first, second = self.rows(asked)
-                vectors = (self.middle[first] + self.middle[second])[:, :-1]
-                slope = np.c_[hidden[of] * error[:, None], error]
-                back = (vectors * error[:, None]).reshape(NOISE + 1, len(at), WIDTH).sum(0) * (1 - hidden**2)
-                one, two = self.rows(windows)
-                move("middle", np.r_[first, second], np.r_[slope, slope])
-                spread = (back[:, None] * self.place).reshape(-1, WIDTH)
-                move("around", np.r_[one.ravel(), two.ravel()], np.r_[spread, spread])
-                move("place", slice(None), (back[:, None] * inputs).sum(0))
+    def move(self, name: str, slope: np.ndarray, *rows: np.ndarray) -> None:
+        """One step of Adagrad. Each line of ``slope`` is for one row of each of ``rows``, which may repeat."""
+        every = np.concatenate(rows).astype(np.uint16)
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+        rows, slope = every[starts].astype(np.int64), np.add.reduceat(slope.take(order % len(slope), 0), starts, axis=0)
+        speed = self.speeds[name][rows] + slope**2
+        self.speeds[name][rows] = speed
+        getattr(self, name)[rows] += 0.3 * slope / np.sqrt(speed)
+
+    def fit(self, text: np.ndarray, draw: Callable[[int], np.ndarray], batch: int = BATCH) -> None:
+        """Train once on every word of ``text``, which starts and ends with ``SIDE`` edges.
+
+        ``GROUP`` neighbouring words are told from the same ``DRAWN`` words, each of which counts for several draws.
+        """
+        text = np.r_[text, np.full(-(len(text) - 2 * SIDE) % GROUP, EDGE)]
+        beside = [step for step in range(2 * SIDE + 1) if step != SIDE]
+        for low in range(0, len(text) - 2 * SIDE, batch):
+            near = text[low:low + batch + 2 * SIDE]
+            here = near[SIDE:-SIDE]
+            n, real = len(here), (here != EDGE).astype(np.float32)[:, None]
+            one, two = self.rows(near)
+            inputs = self.around.take(one, 0) + self.around.take(two, 0)
+            hidden = np.tanh(sum(inputs[step:step + n] * self.place[i] for i, step in enumerate(beside)))
+            drawn = draw(n // GROUP * DRAWN)
+            first, second = (np.concatenate([a[SIDE:-SIDE], b]) for a, b in zip((one, two), self.rows(drawn)))
+            vectors = self.middle.take(first, 0) + self.middle.take(second, 0)
+            own, others = vectors[:n], vectors[n:].reshape(-1, DRAWN, WIDTH + 1)
+            odds = (hidden * own[:, :-1]).sum(1, keepdims=True) + own[:, -1:]
+            right = real * (1 - likely(odds))
+            grouped = hidden.reshape(-1, GROUP, WIDTH)
+            odds = grouped @ others[:, :, :-1].transpose(0, 2, 1) + others[:, None, :, -1]
+            wrong = likely(odds) * real.reshape(-1, GROUP, 1) * np.float32(-NOISE / DRAWN)
+            back = (right * own[:, :-1] + (wrong @ others[:, :, :-1]).reshape(n, WIDTH)) * (1 - hidden**2)
+            slope = np.empty((len(first), WIDTH + 1), np.float32)
+            slope[:n, :-1], slope[:n, -1:] = hidden * right, right
+            slope[n:, :-1], slope[n:, -1] = (wrong.transpose(0, 2, 1) @ grouped).reshape(-1, WIDTH), wrong.sum(1).ravel()
+            spread = np.zeros_like(inputs)
+            for i, step in enumerate(beside):
+                spread[step:step + n] += back * self.place[i]
+            place = np.array([(back * inputs[step:step + n]).sum(0) for step in beside])
+            self.move("middle", slope, first, second)
+            self.move("around", spread, one, two)
+            self.move("place", place, np.arange(2 * SIDE))
+
+
+def likely(gain: np.ndarray) -> np.ndarray:
+    """Probability that a word was found in its place and not drawn."""
+    return 1 / (1 + np.exp(np.clip(np.float32(np.log(NOISE)) - gain, -30, 30)))
 
 
 class Model(NamedTuple):
@@ -164,20 +195,65 @@ def joined(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count the words of all texts, and train the network on about ``SAMPLE`` words of texts picked by chance."""
+    """Count the words of all texts, and train the network on all of them.
+
+    Training starts with about ``START`` words of texts picked by chance, so that the tasks, each of which then goes
+    on with its own texts, end up with networks that can be merged.
+    """
     known = frequencies(docs, text)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    # Sampled texts are cut off from the sample only where long ones exceed it.
-    some = docs.sample(min(1.0, 6 * SAMPLE / max(total, 1)), seed=3).select(word_hashes(F.col(text)).alias("words"))
-    sample, size = [], 0
+    hashed = docs.select(word_hashes(F.col(text)).alias("words"))
+    # The first texts are cut off only where long ones exceed the start.
+    some = hashed.sample(min(1.0, 6 * START / max(total, 1)), seed=3)
+    first, size = [], 0
     for row in some.where(F.size("words") > 0).toLocalIterator():
-        sample.append(np.array(row["words"], np.int64)[:SAMPLE - size])
-        size += len(sample[-1])
-        if size >= SAMPLE:
+        first.append(np.array(row["words"], np.int64)[:START - size])
+        size += len(first[-1])
+        if size >= START:
             break
-    network = Network()
-    network.fit(joined(sample))
-    return Model(known, network)
+    network, draw = Network(), known.drawing()
+    for _ in range(PASSES):
+        network.fit(joined(first), draw)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES)
+    return Model(known, trained_on_all(hashed.coalesce(tasks), known, network))
+
+
+def trained_on_all(hashed: DataFrame, known: Frequencies, start: Network) -> Network:
+    """Every task trains ``start`` on all of its texts; then each row of the tables moves as in the tasks' mean.
+
+    A task counts by how much it has learned about the row, so rare words aren't held back by tasks without them.
+    """
+    shared = hashed.sparkSession.sparkContext.broadcast((known, start))
+
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, start = shared.value
+        task = TaskContext.get().partitionId()
+        network, draw, waiting = copy.deepcopy(start), known.drawing(task + 1), []
+        for frame in frames:
+            for words in frame["words"]:
+                waiting.append(np.asarray(words, np.int64))
+                if sum(map(len, waiting[-1:])) > CHUNK or len(waiting) == 1_000:
+                    network.fit(joined(waiting), draw, LARGE_BATCH)
+                    waiting = []
+        network.fit(joined(waiting), draw, LARGE_BATCH)
+        for name, speed in network.speeds.items():
+            weight = (speed - start.speeds[name]).sum(1)
+            moved = (getattr(network, name) - getattr(start, name)) * weight[:, None]
+            for part, rows in enumerate(np.array_split(np.c_[weight, moved].astype(np.float32), PARTS)):
+                if rows.any():
+                    yield pd.DataFrame({"name": [name], "part": [part], "task": [task], "sums": [rows.tobytes()]})
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        sums = sum(np.frombuffer(s, np.float32).astype(float) for s in frame.sort_values("task")["sums"])
+        return frame[["name", "part"]].head(1).assign(sums=[sums.tobytes()])
+
+    moves = hashed.where(F.size("words") > 0).mapInPandas(learn, "name string, part int, task int, sums binary")
+    merged = copy.deepcopy(start)
+    for row in moves.groupBy("name", "part").applyInPandas(add, "name string, part int, sums binary").collect():
+        rows = np.array_split(getattr(merged, row["name"]), PARTS)[row["part"]]  # a view
+        sums = np.frombuffer(row["sums"]).reshape(len(rows), -1)
+        rows += sums[:, 1:] / np.maximum(sums[:, :1], 1e-30)
+    return merged
 
 
 def pseudo_likelihood(docs: DataFrame, model: Model, text: Column) -> Column:

@@ -49,6 +49,17 @@ def test_prose_beats_shuffled_words_in_any_script(documents, corpus):
     assert got[50] == got[51] == (0, 0.0) and got[52][0] == 2 and got[52][1] < 0
 
 
+def test_network_learns_from_all_texts(documents, monkeypatch):
+    """Training starts with a few words of the first language; the second one stands in other texts only."""
+    monkeypatch.setattr(lm, "START", 300)
+    monkeypatch.setattr(lm, "LARGE_BATCH", 512)
+    first, second = speaker("abcdefghi", 1), speaker("天地玄黃宇宙洪荒日月盈昃", 2)
+    model = lm.train(documents({i: (first if i < 300 else second)(200) for i in range(1500)}))
+    prose = second(300).split()
+    got = scores(documents({0: " ".join(prose), 1: " ".join(random.Random(0).sample(prose, 300))}), model)
+    assert got[0][1] / 300 > got[1][1] / 300 + 2
+
+
 def test_score_equals_plain_version(documents, corpus):
     latin, _, texts = corpus
     docs = documents(texts)
