@@ -15,14 +15,14 @@ from dermalake.plans import training
 from dermalake.sources import runs as RUNS
 
 HIDDEN_LAYERS = (64,)
-ITERATIONS = 50
+EPOCHS = 5
 
 
 def train_run(ts: T.TrainingSet, models_root: str, run_id: str, seed: int) -> None:
     """Fit a classifier on the training items of ``ts`` and save it as a run, with its metrics and the ids of the
     images it has seen. The run is not published."""
     spark = ts.items.sparkSession
-    model = T.fit(ts.training, ts.n_features, len(ts.class_names), HIDDEN_LAYERS, seed, ITERATIONS)
+    model = T.fit(ts.training, ts.n_features, len(ts.class_names), HIDDEN_LAYERS, seed, EPOCHS)
     *_, document = training.evaluate_validation(T.score(model, ts.validation, ts.class_names), run_id, ts.class_names)
     ts.training.select("image_id").write.mode("overwrite").parquet(f"{models_root}/{run_id}/training_images")
     mapping = {name: code for code, name in enumerate(ts.class_names)}
