@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 5_000   # vectors
 CASE_BLOCK = 100_000
-TILE = 2 ** 22        # distances worked out at once
+TILE = 2 ** 20        # distances worked out at once
+PAIRS = 2 ** 18       # candidates kept before all but the nearest are dropped
 ROUNDING = 1e-9       # of squared distances, as a share of the squared lengths
 
 
+def nearest_pairs(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    pairs = pd.concat(found).groupby(["image_id", "case_id"], as_index=False)["distance"].min()
+    return pairs.sort_values(["image_id", "distance", "case_id"]).groupby("image_id").head(k)
+
+
 def block_neighbours(queries: pd.DataFrame, cases: pd.DataFrame, k: int) -> pd.DataFrame:
     """``image_id, case_id, distance``: the ``k`` nearest images of ``cases`` for each image of ``queries``.
 
     An image may have several vectors; the nearest two from the same extractor count. Matrix products find the
-    candidates, whose distances are then computed directly, so equal vectors have equal distances.
+    candidates, whose distances are then computed directly, so equal vectors have equal distances. Where many cases are
+    equally near, candidates are thinned out as they come.
     """
     found = [pd.DataFrame({"image_id": [], "case_id": [], "distance": []})]
     cases = cases.sort_values("image_id")
@@ -38,11 +45,14 @@ def block_neighbours(queries: pd.DataFrame, cases: pd.DataFrame, k: int) -> pd.D
             squares = own + lengths - 2 * a[i:i + step] @ b.T
             limit = np.partition(np.minimum.reduceat(squares, starts, axis=1), nearest, axis=1)[:, nearest, None]
             row, column = np.nonzero(squares <= limit + ROUNDING * (own + lengths.max()))
-            found.append(pd.DataFrame({
-                "image_id": asked["image_id"].to_numpy()[i + row], "case_id": known["image_id"].to_numpy()[column],
-                "distance": np.sqrt(((a[i + row] - b[column]) ** 2).sum(axis=1))}))
-    pairs = pd.concat(found[1:] or found).groupby(["image_id", "case_id"], as_index=False)["distance"].min()
-    return pairs.sort_values(["image_id", "distance", "case_id"]).groupby("image_id").head(k)
+            for j in range(0, len(row), PAIRS):
+                r, c = i + row[j:j + PAIRS], column[j:j + PAIRS]
+                found.append(pd.DataFrame({
+                    "image_id": asked["image_id"].to_numpy()[r], "case_id": known["image_id"].to_numpy()[c],
+                    "distance": np.sqrt(((a[r] - b[c]) ** 2).sum(axis=1))}))
+                if sum(map(len, found)) > PAIRS:
+                    found = [found[0], nearest_pairs(found[1:], k)]
+    return nearest_pairs(found[1:] or found, k)
 
 
 def nearest_images(queries: DataFrame, cases: DataFrame, k: int) -> DataFrame:
