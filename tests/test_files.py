@@ -185,3 +185,16 @@ def test_labelled_table_keeps_one_source_per_destination(spark, tmp_path):
         ("a/x.png", True, 1), ("a/y.png", False, None), ("b/x.png", True, 2)]
     kept = spark.read.parquet(str(tmp_path / "t")).collect()
     assert [(r["destination"], bytes(r["content"])) for r in kept] == [("c/0/x.png", b"1")]
+
+
+def test_folders_are_listed_entry_by_entry(spark, tmp_path, monkeypatch):
+    from dermalake.sources import objects as OBJ
+
+    sizes = {"img/1/a.png": 1, "img/1/.hidden": 2, "img/1/deep/_b.png": 3, "img/2/c.png": 4, "img/d.png": 5}
+    for key, size in sizes.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(b"x" * size)
+    assert {r["key"]: r["size_bytes"] for r in OBJ.list_store(spark, str(tmp_path), "img").collect()} == sizes
+
+    monkeypatch.setattr(OBJ.arrow_fs, "FileSelector", None)  # it would return the whole list at once
+    assert sorted(size for _, size in OBJ.files_below(str(tmp_path / "img"))) == [1, 2, 3, 4, 5]
