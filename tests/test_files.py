@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dermalake.functions.ranking import rank_within_groups
 from dermalake.operators import files as FL
 from dermalake.plans.filing import organize_images
-from dermalake.sources.objects import stored_sizes
+from dermalake.sources.objects import read_object, stored_sizes, write_object
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 # Made-up cleaned rows and object keys for the test: marker, text file, case and multi-dot names,
@@ -89,6 +89,19 @@ def test_organize_is_idempotent_and_one_source_per_destination(spark, tmp_path):
     assert not os.listdir(os.path.join(store, "_staging"))
 
 
+def test_folders_are_made_once_for_many_small_files(tmp_path, monkeypatch):
+    made, make = [], os.makedirs
+    monkeypatch.setattr(os, "makedirs", lambda path, **options: made.append(path) or make(path, **options))
+    store, staging = str(tmp_path / "store"), str(tmp_path / "store/_staging/run")
+    for i in range(5):
+        assert write_object(store, staging, f"cleaned/img/0/{i}.png", b"bytes") == "stored"
+    folders = [path for path in made if path.startswith((staging, os.path.join(store, "cleaned/img/0")))]
+    assert folders and len(folders) == len(set(folders))
+    assert write_object(store, staging, "cleaned/img/0/4.png", b"bytes") == "unchanged"
+    assert write_object(store, staging, "cleaned/img/0/4.png", b"other") == "stored"
+    assert read_object(f"{store}/cleaned/img/0/4.png") == b"other"
+
+
 def test_scan_class_folders(spark):
     # made-up folder-per-class keys for the test
     rows = [(p, 1, T0, bytearray()) for p in ["ext/set/b/x.png", "ext/set/a/y.JPG", "ext/set/a/sub/z.tiff", "ext/set/top.png", "ext/set/a/n.txt"]]
